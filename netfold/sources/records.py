@@ -20,7 +20,9 @@ back on ``(file_id, chunk)``, which keeps the lines where they are.  Only lines
 of multi-line records (a quoted field holding a line break) are shuffled again
 to be glued into one record.  Per-file results (headers) are built with a
 partial aggregation and joined back, broadcast only when the number of files
-is known to be small (see :func:`per_file_join`).
+is known to be small (see :func:`per_file_join`).  The parsed line states are
+checkpointed once (``materialize``), so the many stages built on them never
+repeat the windows; this needs ``spark.checkpoint.dir`` on shared storage.
 """
 
 from __future__ import annotations
@@ -56,6 +58,7 @@ class LogScan:
     files: DataFrame
     chunk_bits: int = DEFAULT_CHUNK_BITS
     broadcast_max_files: int = BROADCAST_MAX_FILES
+    materialize: bool = True
 
     @cached_property
     def file_count(self) -> int:
@@ -111,10 +114,17 @@ class LogScan:
         end = F.when(s == 1, F.col("en1")).otherwise(F.col("en0"))
         rec = F.coalesce(F.when(s == 1, F.col("rs1")).otherwise(F.col("rs0")), F.col("record_carry"))
         lost = F.coalesce(F.col("null_before"), F.lit(False)) | F.col("null_seen")
-        return joined.select(
+        states = joined.select(
             "file_id", "line_no", "chunk", "line", "is_null",
             start.alias("start"), end.alias("end"), rec.alias("record_line"), lost.alias("lost"),
         )
+        if self.materialize:
+            # Every later stage (records, headers, rows) reads these states; a
+            # reliable checkpoint in the shared checkpoint folder computes the
+            # windows once and cuts the lineage, so a lost executor costs a re-read
+            # of checkpoint files rather than a rerun of the scan.
+            states = states.checkpoint(eager=True)
+        return states
 
     @staticmethod
     def _relative_states(df: DataFrame, w: Window, order_col: str) -> DataFrame:
