@@ -106,8 +106,18 @@ class LogScan:
         )
         w = Window.partitionBy("file_id", "chunk").orderBy("line_no")
         lines = self._relative_states(lines, w, "line_no")
-
-        chunks = self._chunk_starts(lines)
+        if self.materialize and self.small_files:
+            # Few files: keep the windowed lines once in the checkpoint folder and
+            # join the per-chunk carry back by broadcast when the chunk count
+            # (files plus one per 2**chunk_bits lines of a long file) is bounded.
+            lines = lines.checkpoint(eager=True)
+            chunks = self._chunk_starts(lines).checkpoint(eager=True)
+            if chunks.count() <= self.broadcast_max_files:
+                chunks = F.broadcast(chunks)
+        else:
+            # Many files: the chunk table is joined on (file_id, chunk), the
+            # partitioning the lines already have, so only the small side moves.
+            chunks = self._chunk_starts(lines)
         joined = lines.join(chunks, ["file_id", "chunk"], "left")
         s = F.coalesce(F.col("chunk_start"), F.lit(0))
         start = F.when(s == 1, F.col("st1")).otherwise(F.col("st0"))
@@ -118,11 +128,11 @@ class LogScan:
             "file_id", "line_no", "chunk", "line", "is_null",
             start.alias("start"), end.alias("end"), rec.alias("record_line"), lost.alias("lost"),
         )
-        if self.materialize:
+        if self.materialize and not self.small_files:
             # Every later stage (records, headers, rows) reads these states; a
             # reliable checkpoint in the shared checkpoint folder computes the
-            # windows once and cuts the lineage, so a lost executor costs a re-read
-            # of checkpoint files rather than a rerun of the scan.
+            # windows once more at most and cuts the lineage, so a lost executor
+            # costs a re-read of checkpoint files rather than a rerun of the scan.
             states = states.checkpoint(eager=True)
         return states
 
@@ -234,5 +244,8 @@ class LogScan:
         """
         extra = [c for c in self.files.columns if c != "file_id"]
         ip = csv.field_at("fields", "source_ip_position")
-        return self.data_records.select("file_id", "line_no", ip.alias("source_ip"), *extra).where(
+        rows = self.data_records.select("file_id", "line_no", ip.alias("source_ip"), *extra).where(
             F.col("source_ip").isNotNull())
+        # Narrow and read by most jobs several times over (counts, distinct
+        # pairs, positions); materialized once like the line states.
+        return rows.checkpoint(eager=True) if self.materialize else rows
