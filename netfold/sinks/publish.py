@@ -90,18 +90,14 @@ def publish_lines(lines: DataFrame, output_dir: str, name: str = "Combined.csv")
         fs.rename(parts[0], tmp)
         fc = jvm.org.apache.hadoop.fs.FileContext.getFileContext(out.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
         overwrite = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
-        fc.rename(tmp, out, _rename_opts(jvm, overwrite))
+        opts = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+        opts[0] = overwrite
+        fc.rename(tmp, out, opts)
         return True
     finally:
         fs.delete(staging, True)
 
 
-def _rename_opts(jvm, option):
-    arr = jvm.java.lang.reflect.Array.newInstance(jvm.org.apache.hadoop.fs.Options.Rename, 1)
-    arr[0] = option
-    return arr
-
-
 def write_table(df: DataFrame, path: str) -> None:
     """Write ``df`` as a Parquet table at ``path``, replacing any earlier table there."""
     df.write.mode("overwrite").parquet(path)
