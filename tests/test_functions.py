@@ -77,7 +77,7 @@ def test_address_forms(spark):
 
 
 def _brute_transition(text, inside):
-    """End state of one line via the reference state machine, started in or out of quotes."""
+    """End state of one line via the plain-Python state machine, started in or out of quotes."""
     prefix = '"' if inside else ""
     recs, _ = brute.parse_records([(1, prefix + text), (2, "x")])
     # The line ends open exactly when no record starts at the marker line.
