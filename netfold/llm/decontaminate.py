@@ -139,7 +139,8 @@ def find_passages(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", tex
     def item_type(near: pa.DataType) -> pa.DataType:
         return near.value_type.field("item_id").type
 
-    joined = docs.join(found.withColumnRenamed("doc_id", "_id"), F.col("doc_id").eqNullSafe(F.col("_id")), "left").drop("_id")
+    # One plan at every size: the texts meet their matches by id, and only the few matches are held in memory.
+    joined = docs.join(found.withColumnRenamed("doc_id", "_id").hint("shuffle_hash"), F.col("doc_id").eqNullSafe(F.col("_id")), "left").drop("_id")
     return joined.mapInArrow(run, f"doc_id {kind}, n_words long, n_hit long, items array<{item_kind}>")
 
 
