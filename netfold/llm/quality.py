@@ -41,6 +41,11 @@ def _part_hash(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, salt: int
     return (mix(code) >> np.uint64(44)).astype(np.int32)
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])[:len(values)]]
+
+
 def _text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """(text, feature) pairs: how words begin and end, and how the text is written."""
     data, starts, ends, offsets = spans(texts, SPACED)
@@ -49,11 +54,11 @@ def _text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     low = _LOWER[data]
     stems = _part_hash(low, starts, np.minimum(starts + 5, ends), 1)
     tails = _part_hash(low, np.maximum(ends - 2, starts), ends, 2)
-    pairs = np.unique(np.concatenate([text, text]) * BUCKETS + np.concatenate([stems, tails]))
+    pairs = _distinct(np.concatenate([text, text]) * BUCKETS + np.concatenate([stems, tails]))
     own, feature = pairs // BUCKETS, pairs % BUCKETS
     # Shares in eighths: different words, words that follow themselves, and words in capitals.
     whole = _part_hash(low, starts, np.minimum(starts + 12, ends), 3)
-    kinds = np.bincount(np.unique(text * BUCKETS + whole) // BUCKETS, minlength=len(n))
+    kinds = np.bincount(_distinct(text * BUCKETS + whole) // BUCKETS, minlength=len(n))
     again = np.zeros(len(whole), bool)
     again[1:] = (whole[1:] == whole[:-1]) & (text[1:] == text[:-1])
     capital = (data[starts] != low[starts]) & (data[ends - 1 - (ends - starts) // 2] != low[ends - 1 - (ends - starts) // 2])
