@@ -28,13 +28,13 @@ from netfold.llm.tables import saved, table
 from netfold.llm.words import SPACED, mix, shingles, slices, words
 
 #: Retained values per document.
-SKETCH = 256
+SKETCH = 512
 #: From this set size on, a list's key is the lowest ``RUN`` values of one of ``LANES`` classes of values.
 LARGE, LANES, RUN = 128, 32, 5
 #: Members of a list that are compared at a time.
 BLOCK = 1000
-#: How far a sketch that leaves out values may be off.
-MARGIN = 0.1
+#: How many standard deviations an estimate from sketches may be off.
+DEVIATIONS = 4
 
 
 def _sets(texts: pa.Array, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -142,7 +142,9 @@ def _compare(ids: np.ndarray, groups: np.ndarray, sizes: np.ndarray, values: np.
         union = (np.searchsorted(values[i, :counts[i]], limit, side="right")
                  + ((values[others] <= limit[:, None]) & there[others]).sum(1) - both)
         rough = both / np.maximum(union, 1)
-        slack = np.where(limit == np.uint32(0xFFFFFFFF), 0.0, MARGIN)
+        whole = (sizes[i] + sizes[others]) / (1 + share)  # the union's size if the two are just linked
+        slack = np.where(limit == np.uint32(0xFFFFFFFF), 0.0, DEVIATIONS * np.sqrt(
+            share * (1 - share) * (1 / np.maximum(union, 1) - 1 / whole).clip(0)))
         for j in np.flatnonzero(rough >= share - slack):
             key = (rank[i], rank[others[j]])
             sure = rough[j] >= share + slack[j] + 0.02
