@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netfold.llm.tables import shared_folder, table
+from netfold.llm.tables import saved, shared_folder, table
 
 #: An empty skippable frame: magic number and a length of zero.
 SEPARATOR = "P*M\x18\0\0\0\0"
@@ -84,7 +84,9 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
                          F.coalesce(F.col(html_col), F.lit("")).cast("binary").alias("payload"))
     size = F.length("payload")
     pages = pages.withColumn("content", F.when(size >= min_revisit_bytes, F.sha2("payload", 256)))
-    first = pages.where("content is not null").groupBy("content").agg(F.min("page_id").alias("refers_to"))
+    # Only content that occurs more than once is looked up, so most pages need no shuffle for it.
+    first = saved(pages.where("content is not null").groupBy("content").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n"))
+                  .where("n > 1").drop("n"))
     total = pages.agg(F.sum(size)).first()[0] or 0
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,16 +119,20 @@ def _frames(data: bytes) -> Iterator[bytes]:
                 unpacker = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(own, dict_type=kind))
             at += 8 + size
             continue
-        frame = unpacker.decompressobj()
-        out = frame.decompress(memoryview(data)[at:])
-        at = len(data) - len(frame.unused_data)
-        yield out
+        frame, parts = unpacker.decompressobj(), []
+        while not frame.eof:  # in small steps: what follows the frame is copied
+            if at >= len(data):
+                raise ValueError("the archive ends within a record")
+            parts.append(frame.decompress(data[at:at + 4096]))
+            at += 4096
+        at = min(at, len(data)) - len(frame.unused_data)
+        yield b"".join(parts)
 
 
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
+def read_archives(spark: SparkSession, path: str, content: bool = True) -> DataFrame:
     """Read archives back: one row per record.
 
-    Returns ``page_id``, ``url`` (percent-encoded), ``payload`` (null for revisits),
+    Returns ``page_id``, ``url`` (percent-encoded), ``payload`` (null for revisits, and without ``content``),
     ``payload_bytes``, ``payload_digest``, ``record_type`` and ``refers_to``.  The
     length and digest of a response are taken from its content.
     """
@@ -136,7 +142,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
             for data in batch.column("content"):
                 rows, held = [], 0
                 for text in _frames(data.as_py()):
-                    rows.append(_parsed(text))
+                    rows.append(_parsed(text) | ({} if content else {"payload": None}))
                     held += len(text)
                     if held > 2_000_000:
                         yield pa.RecordBatch.from_pylist(rows, schema)
@@ -166,4 +172,4 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Archive all pages in the shared folder and list the records read back."""
     path = shared_folder(spark)
     write_archives(table(spark, folder, "pages"), path)
-    return read_archives(spark, path).drop("payload", "url")
+    return read_archives(spark, path, content=False).drop("payload", "url")
