@@ -256,12 +256,14 @@ def approx_count_quantiles(logs: ShareLogs) -> DataFrame:
         "environment", "n", F.col("q")[0].alias("q50"), F.col("q")[1].alias("q90"), F.col("q")[2].alias("q99"))
 
 
-def traffic_outlier_scores(logs: ShareLogs, threshold: float = 3.5) -> DataFrame:
+def traffic_outlier_scores(logs: ShareLogs, threshold: float = 3.5, least_spread: float = 0.1) -> DataFrame:
     """Robust outlier score of each address's traffic within its environment.
 
     Per environment the typical traffic is the median of log(1 + total count)
     over its addresses and the spread is the median absolute deviation (both
-    approximate percentiles, so memory stays bounded).  An address's score is
+    approximate percentiles, so memory stays bounded).  Where more than half of the
+    addresses agree, that deviation is 0 and the mean one takes its place; a spread
+    never counts as less than ``least_spread``.  An address's score is
     the larger of its robust z-scores for total count and peak rate; above
     ``threshold`` it is flagged.
     """
@@ -274,13 +276,16 @@ def traffic_outlier_scores(logs: ShareLogs, threshold: float = 3.5) -> DataFrame
     t = t.join(med, "environment")
     mad = t.groupBy("environment").agg(
         F.percentile_approx(F.abs(F.col("lc") - F.col("mc")), 0.5, 1000).alias("dc"),
-        F.percentile_approx(F.abs(F.col("lr") - F.col("mr")), 0.5, 1000).alias("dr"))
+        F.percentile_approx(F.abs(F.col("lr") - F.col("mr")), 0.5, 1000).alias("dr"),
+        F.avg(F.abs(F.col("lc") - F.col("mc"))).alias("ac"), F.avg(F.abs(F.col("lr") - F.col("mr"))).alias("ar"))
     t = t.join(mad, "environment")
 
-    def z(x, m, d):
-        return F.abs(F.col(x) - F.col(m)) / (F.lit(1.4826) * F.greatest(F.col(d), F.lit(1e-9)))
+    def z(x, middle, median_off, mean_off):
+        # Both factors make the deviation comparable with a normal distribution's.
+        spread = F.when(F.col(median_off) > 0, 1.4826 * F.col(median_off)).otherwise(1.2533 * F.col(mean_off))
+        return F.abs(F.col(x) - F.col(middle)) / F.greatest(spread, F.lit(least_spread))
 
-    score = F.greatest(z("lc", "mc", "dc"), z("lr", "mr", "dr"))
+    score = F.greatest(z("lc", "mc", "dc", "ac"), z("lr", "mr", "dr", "ar"))
     return t.select("environment", "source_ip", "total_count", "max_rate", score.alias("score"),
                     (score > threshold).alias("outlier"))
 

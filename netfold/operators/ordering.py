@@ -1,9 +1,10 @@
 """Total orders over large results without a single-task window.
 
 ``row_number()`` over an unpartitioned window moves every row into one task.
-:func:`with_positions` instead range-partitions the rows on the sort keys,
-numbers rows inside each range partition, and adds the sizes of all earlier
-partitions, which come from a table with one row per (partition, group).
+:func:`with_positions` instead range-partitions the rows on the sort keys and
+stores them with their partition's number.  It then numbers rows inside each
+partition and adds the sizes of all earlier ones.  Storing them matters: range
+boundaries are sampled, so computing the partitions twice could give two splits.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from netfold.functions import ipv4
+from netfold.session import stored
 
 
 def address_order(ip_key: str = "ip_key", environment: str = "environment", source_ip: str = "source_ip"):
@@ -33,15 +35,12 @@ def with_positions(df: DataFrame, order: Sequence[Column], group: Sequence[str]
     fit one task.
     """
     keys = [F.col(g) for g in group] + list(order)
-    ranged = df.repartitionByRange(*keys).withColumn("_pid", F.spark_partition_id())
+    ranged = stored(df.repartitionByRange(*keys).withColumn("_pid", F.spark_partition_id()))
     local_w = Window.partitionBy("_pid", *group).orderBy(*order)
     numbered = ranged.withColumn("_local", F.row_number().over(local_w))
     sizes = numbered.groupBy("_pid", *group).agg(F.max("_local").alias("_n"))
     before = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_pid", *group, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    if not group:
-        # One row per partition: bounded by the partition count, safe to broadcast.
-        offsets = F.broadcast(offsets)
     out = numbered.join(offsets, ["_pid", *group])
     return out.withColumn(name, (F.col("_off") + F.col("_local")).cast("bigint")).drop("_pid", "_local", "_off")
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from netfold.functions import csv, ipv4
@@ -115,7 +115,7 @@ def scan_csv_glob(share: sh.Share) -> DataFrame:
     scan = LogScan(share.lines, files.select("file_id"))
     std = F.array(*[F.lit(h) for h in STANDARD_HEADER])
     heads = scan.headers.where(F.col("header") == std).select("file_id", "header_line").join(files, "file_id")
-    recs = scan.per_file_join(scan.records, heads).where(F.col("line_no") > F.col("header_line"))
+    recs = scan.records.join(heads, "file_id").where(F.col("line_no") > F.col("header_line"))
     fields = csv.split_record("record")
     return recs.select(
         "file_id", "line_no", F.col("name").alias("file_name"),
@@ -153,6 +153,12 @@ def pair_traffic_totals(logs: ShareLogs) -> DataFrame:
         F.count("count").alias("parsed_records"))
 
 
+def _integer(part: Column) -> Column:
+    """A signed integer with white space around it, else null."""
+    digits = F.regexp_extract(part, r"\A\s*([-+]?[0-9]+)\s*\z", 1)
+    return F.when(digits != "", digits.try_cast("int"))
+
+
 def example_octet_sort(share: sh.Share) -> DataFrame:
     """The bundled example: first field of every record after the header, ordered by octets."""
     files = (sh.files_under(share.entries).where(F.col("name").endswith(".csv"))
@@ -160,10 +166,12 @@ def example_octet_sort(share: sh.Share) -> DataFrame:
     scan = LogScan(share.lines, files)
     recs = scan.records.join(scan.headers.select("file_id", "header_line"), "file_id")
     recs = recs.where(F.col("line_no") > F.col("header_line"))
-    rows = scan.per_file_join(recs, files).select(
+    rows = recs.join(files, "file_id").select(
         "file_id", "line_no", csv.split_record("record").getItem(0).alias("source_ip"), "environment")
-    rows = rows.select("*", *[ipv4.octet("source_ip", i).alias(f"o{i}") for i in range(1, 5)])
-    order = [F.col(c).asc_nulls_first() for c in ("o1", "o2", "o3", "o4", "environment")]
+    # The first field may be a count, so a part can be negative.
+    rows = rows.select("*", *[_integer(F.try_element_at(F.split("source_ip", r"\."), F.lit(i))).alias(f"o{i}") for i in range(1, 5)])
+    # Ties may take any order; file and line spread a very common address over several partitions.
+    order = [F.col(c).asc_nulls_first() for c in ("o1", "o2", "o3", "o4", "environment", "file_id", "line_no")]
     return with_positions(rows, order)
 
 

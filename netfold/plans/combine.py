@@ -77,20 +77,20 @@ def per_collector_combined(logs: ShareLogs) -> DataFrame:
     return with_address_positions(pairs, ["collector"]).select("collector", "source_ip", "environment", "position")
 
 
-def published_results(share: sh.Share) -> DataFrame:
-    """Pairs of each collector's present published result ``/share/outbound/<collector>/Combined.csv``."""
+def published_files(share: sh.Share) -> DataFrame:
+    """Each collector's present published result ``/share/outbound/<collector>/Combined.csv``."""
     files = sh.files_under(share.entries, sh.OUTBOUND_ROOT).where(F.col("name") == RESULT_NAME)
     files = files.where(sh.parent_folder("path") == F.concat(F.lit(sh.OUTBOUND_ROOT.rstrip("/")), F.lit("/"),
                                                             sh.collector("path", sh.OUTBOUND_ROOT)))
-    files = files.select("file_id", sh.collector("path", sh.OUTBOUND_ROOT).alias("collector"))
-    return fo.result_rows(share, files).select("collector", "source_ip", "environment").distinct()
+    return files.select("file_id", sh.collector("path", sh.OUTBOUND_ROOT).alias("collector"))
 
 
 def compare_with_published(logs: ShareLogs) -> DataFrame:
     """Pairs a collector's fresh result gains or loses against its published one."""
-    old = published_results(logs.share)
+    files = published_files(logs.share)
+    old = fo.result_rows(logs.share, files).select("collector", "source_ip", "environment").distinct()
     fresh = per_collector_combined(logs).select("collector", "source_ip", "environment")
-    fresh = fresh.join(old.select("collector").distinct(), "collector", "left_semi")
+    fresh = fresh.join(files.select("collector"), "collector", "left_semi")  # a result may hold no pair
     keys = ["collector", "source_ip", "environment"]
     both = old.withColumn("_o", F.lit(True)).join(fresh.withColumn("_n", F.lit(True)), keys, "full")
     side = F.when(F.col("_n").isNull(), "only_old").when(F.col("_o").isNull(), "only_new")

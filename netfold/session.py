@@ -1,23 +1,10 @@
-"""Session settings the jobs rely on and the shared work folder."""
+"""The shared work folder and tables kept in it."""
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
 
-# Settings every job expects; a cluster's own configuration may add to them.
-JOB_CONF = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.session.timeZone": "UTC",
-}
-
-
-def configure(spark: SparkSession) -> SparkSession:
-    """Apply :data:`JOB_CONF` to a running session."""
-    for k, v in JOB_CONF.items():
-        spark.conf.set(k, v)
-    return spark
+from pyspark.sql import DataFrame, SparkSession
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -30,3 +17,14 @@ def work_dir(spark: SparkSession) -> str:
     if not path:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder for intermediate tables")
     return path.rstrip("/")
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the work folder as Parquet and read it back.
+
+    Later stages read the table instead of computing it again, and Spark chooses
+    how to join it by its true size.
+    """
+    path = f"{work_dir(df.sparkSession)}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -76,9 +76,9 @@ def publish_lines(lines: DataFrame, output_dir: str, name: str = "Combined.csv")
     out, fs, jvm = _fs(spark, f"{output_dir.rstrip('/')}/{name}")
     token = uuid.uuid4().hex
     staging, _, _ = _fs(spark, f"{output_dir.rstrip('/')}/_publish-{token}")
-    ordered = lines.repartitionByRange("line_no").sortWithinPartitions("line_no")
-    # A sorted single file needs a single writer; the sort itself stays distributed.
-    ordered.select("text").coalesce(1).write.option("lineSep", "\n").text(staging.toString())
+    # One file needs one writer, which also sorts: merging partitions promises no order.
+    ordered = lines.repartition(1).sortWithinPartitions("line_no")
+    ordered.select("text").write.option("lineSep", "\n").text(staging.toString())
     try:
         parts = [s.getPath() for s in fs.listStatus(staging) if s.getPath().getName().startswith("part-")]
         size = sum(fs.getFileStatus(p).getLen() for p in parts)
@@ -86,8 +86,11 @@ def publish_lines(lines: DataFrame, output_dir: str, name: str = "Combined.csv")
             if fs.exists(out):
                 fs.delete(out, False)
             return False
+        if len(parts) > 1:
+            raise RuntimeError(f"expected one part file in {staging}, found {len(parts)}")
         tmp = jvm.org.apache.hadoop.fs.Path(f"{output_dir.rstrip('/')}/.{name}.{token}.tmp")
-        fs.rename(parts[0], tmp)
+        if not fs.rename(parts[0], tmp):
+            raise RuntimeError(f"could not rename {parts[0]} to {tmp}")
         fc = jvm.org.apache.hadoop.fs.FileContext.getFileContext(out.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
         overwrite = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
         opts = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)

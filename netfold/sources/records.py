@@ -19,10 +19,10 @@ small table with one row per chunk composes the chunks in order and is joined
 back on ``(file_id, chunk)``, which keeps the lines where they are.  Only lines
 of multi-line records (a quoted field holding a line break) are shuffled again
 to be glued into one record.  Per-file results (headers) are built with a
-partial aggregation and joined back, broadcast only when the number of files
-is known to be small (see :func:`per_file_join`).  The parsed line states are
-checkpointed once (``materialize``), so the many stages built on them never
-repeat the windows; this needs ``spark.checkpoint.dir`` on shared storage.
+partial aggregation, stored and joined back; Spark picks the join by their
+size.  The windowed lines are checkpointed once, so the many stages built on
+them never repeat the windows; this needs ``spark.checkpoint.dir`` on shared
+storage.
 """
 
 from __future__ import annotations
@@ -34,10 +34,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from netfold.functions import csv
+from netfold.session import stored
 
 DEFAULT_CHUNK_BITS = 17
-# Per-file tables are broadcast when the file count is at most this.
-BROADCAST_MAX_FILES = 200_000
 SOURCE_IP_HEADER = "Source IP"
 
 
@@ -57,27 +56,6 @@ class LogScan:
     lines: DataFrame
     files: DataFrame
     chunk_bits: int = DEFAULT_CHUNK_BITS
-    broadcast_max_files: int = BROADCAST_MAX_FILES
-    materialize: bool = True
-
-    @cached_property
-    def file_count(self) -> int:
-        """Number of files to read; bounds every per-file table."""
-        return self.files.count()
-
-    @cached_property
-    def small_files(self) -> bool:
-        return self.file_count <= self.broadcast_max_files
-
-    def per_file_join(self, big: DataFrame, per_file: DataFrame, how: str = "inner") -> DataFrame:
-        """Join a per-file table to ``big`` on ``file_id``.
-
-        The per-file side has at most one row per file, so its size is bounded by
-        :attr:`file_count`; it is broadcast only under that bound, otherwise the
-        join shuffles on ``file_id`` and adaptive execution splits skewed files.
-        """
-        side = F.broadcast(per_file) if self.small_files else per_file
-        return big.join(side, "file_id", how)
 
     # ------------------------------------------------------------------ lines
     @cached_property
@@ -90,7 +68,7 @@ class LogScan:
         the first undecodable line).
         """
         ids = self.files.select("file_id")
-        raw = self.per_file_join(self.lines.select("file_id", "line_no", "text"), ids, "left_semi")
+        raw = self.lines.select("file_id", "line_no", "text").join(ids, "file_id", "left_semi")
         raw = raw.withColumn("chunk", F.shiftright(F.col("line_no"), self.chunk_bits))
         lines = raw.repartition("file_id", "chunk").dropDuplicates(["file_id", "chunk", "line_no"])
 
@@ -106,35 +84,18 @@ class LogScan:
         )
         w = Window.partitionBy("file_id", "chunk").orderBy("line_no")
         lines = self._relative_states(lines, w, "line_no")
-        if self.materialize and self.small_files:
-            # Few files: keep the windowed lines once in the checkpoint folder and
-            # join the per-chunk carry back by broadcast when the chunk count
-            # (files plus one per 2**chunk_bits lines of a long file) is bounded.
-            lines = lines.checkpoint(eager=True)
-            chunks = self._chunk_starts(lines).checkpoint(eager=True)
-            if chunks.count() <= self.broadcast_max_files:
-                chunks = F.broadcast(chunks)
-        else:
-            # Many files: the chunk table is joined on (file_id, chunk), the
-            # partitioning the lines already have, so only the small side moves.
-            chunks = self._chunk_starts(lines)
+        lines = lines.checkpoint(eager=True)
+        chunks = stored(self._chunk_starts(lines))
         joined = lines.join(chunks, ["file_id", "chunk"], "left")
         s = F.coalesce(F.col("chunk_start"), F.lit(0))
         start = F.when(s == 1, F.col("st1")).otherwise(F.col("st0"))
         end = F.when(s == 1, F.col("en1")).otherwise(F.col("en0"))
         rec = F.coalesce(F.when(s == 1, F.col("rs1")).otherwise(F.col("rs0")), F.col("record_carry"))
         lost = F.coalesce(F.col("null_before"), F.lit(False)) | F.col("null_seen")
-        states = joined.select(
+        return joined.select(
             "file_id", "line_no", "chunk", "line", "is_null",
             start.alias("start"), end.alias("end"), rec.alias("record_line"), lost.alias("lost"),
         )
-        if self.materialize and not self.small_files:
-            # Every later stage (records, headers, rows) reads these states; a
-            # reliable checkpoint in the shared checkpoint folder computes the
-            # windows once more at most and cuts the lineage, so a lost executor
-            # costs a re-read of checkpoint files rather than a rerun of the scan.
-            states = states.checkpoint(eager=True)
-        return states
 
     @staticmethod
     def _relative_states(df: DataFrame, w: Window, order_col: str) -> DataFrame:
@@ -210,13 +171,13 @@ class LogScan:
             F.min_by(F.struct("line_no", "record"), "line_no").alias("h"))
         fields = csv.split_record(F.col("h.record"))
         pos = F.array_position(fields, SOURCE_IP_HEADER).cast("int")
-        return first.select(
+        return stored(first.select(
             "file_id",
             F.col("h.line_no").alias("header_line"),
             F.col("h.record").alias("header_text"),
             fields.alias("header"),
             F.when(pos > 0, pos).alias("source_ip_position"),
-        )
+        ))
 
     @cached_property
     def usable(self) -> DataFrame:
@@ -232,7 +193,7 @@ class LogScan:
         """
         heads = self.usable.select("file_id", "header_line", "header", "source_ip_position")
         heads = heads.join(self.files, "file_id")
-        recs = self.per_file_join(self.records, heads)
+        recs = self.records.join(heads, "file_id")
         return recs.where(F.col("line_no") > F.col("header_line")).withColumn(
             "fields", csv.split_record("record"))
 
@@ -248,4 +209,4 @@ class LogScan:
             F.col("source_ip").isNotNull())
         # Narrow and read by most jobs several times over (counts, distinct
         # pairs, positions); materialized once like the line states.
-        return rows.checkpoint(eager=True) if self.materialize else rows
+        return rows.checkpoint(eager=True)
