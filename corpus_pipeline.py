@@ -21,8 +21,8 @@ from netfold.llm.tables import saved, table
 
 def _only(docs: DataFrame, decided: DataFrame, drop: bool = False) -> DataFrame:
     """The rows whose ``doc_id`` is among the decided ones, or is not."""
-    ids = decided.select(F.col("doc_id").alias("_decided")).distinct()
-    return docs.join(ids, F.col("doc_id").eqNullSafe(F.col("_decided")), "left_anti" if drop else "left_semi")
+    ids = decided.select(F.col("doc_id").alias("decided")).distinct()
+    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["decided"]), "left_anti" if drop else "left_semi")
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

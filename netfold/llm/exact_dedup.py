@@ -56,8 +56,8 @@ def distinct_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     ids, one row by its other values.
     """
     marks = mark_copies(docs, id_col, text_col, keep)
-    kept = marks.where("kept").select(F.col(id_col).alias("_id")).distinct()
-    rows = docs.join(kept, F.col(id_col).eqNullSafe(F.col("_id")), "left_semi")
+    kept = marks.where("kept").select(F.col(id_col).alias("kept_id")).distinct()
+    rows = docs.join(kept, docs[id_col].eqNullSafe(kept["kept_id"]), "left_semi")
     return rows.dropDuplicates([id_col, text_col])
 
 

@@ -216,6 +216,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     document the worse counts.
     """
     metadata = [c for c in metadata if c in docs.columns]
+    docs = docs.select(id_col, text_col, *metadata)
     good = F.col("quality").eqNullSafe(1) & ~F.coalesce(F.col("toxic") == 1, F.lit(False))
     labels = labels.where("quality is not null or toxic is not null").select(F.col(id_col).alias("label_id"), good.cast("int").alias("good"))
     model = train(docs, labels, id_col, text_col, metadata)
