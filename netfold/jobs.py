@@ -1,7 +1,8 @@
 """Every job as a function of (spark, folder), where folder holds the share's tables.
 
 Each function loads ``share_entries``, ``file_lines`` and ``run_requests``
-from ``folder`` and returns the job's result as a lazy DataFrame.  Jobs that
+from ``folder`` and returns the job's result.  Building it may already run
+jobs, such as the scan that later stages share.  Jobs that
 also publish files have a separate function taking an output folder (see
 :mod:`netfold.plans.combine` and :mod:`netfold.sinks.publish`).
 """
@@ -13,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from netfold.operators import analytics as an
+from netfold.operators import feeds as fd
 from netfold.operators import files as fo
 from netfold.operators import rows as rw
 from netfold.plans import combine as cb
@@ -260,6 +262,14 @@ def collector_summary(spark, folder) -> DataFrame:
     return an.collector_summary(_logs(spark, folder))
 
 
+def feed_gaps(spark, folder) -> DataFrame:
+    return fd.feed_gaps(load_share(spark, folder))
+
+
+def pairs_missed_by_header(spark, folder) -> DataFrame:
+    return fd.pairs_missed_by_header(_logs(spark, folder))
+
+
 # Launch requests
 def resolve_run_settings(spark, folder) -> DataFrame:
     return rn.resolve_run_settings(load_share(spark, folder).requests).drop("requested_at")
