@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from netfold.llm.packing import byte_bpe
+from netfold.llm.packing import byte_bpe, token_ids
 from netfold.llm.words import slices
 
 #: Ids above the vocabulary's 50,257 and how they look in text.
@@ -54,7 +54,7 @@ def format_turns(turns: DataFrame, tokenizer_dir: str, loss_roles: tuple[str, ..
     kinds = {f.name: f.dataType.simpleString() for f in turns.schema}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = byte_bpe(tokenizer_dir).encode_ordinary
+        encode = lambda x: token_ids(x, tokenizer_dir).tolist()
         for batch in batches:
             for part in slices(batch, "text"):
                 ids, losses = [], []

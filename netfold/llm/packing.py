@@ -47,6 +47,24 @@ def byte_bpe(folder: str):
     return tiktoken.Encoding("byte_bpe_50k", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+@lru_cache(maxsize=1)
+def _patient(folder: str):
+    """The same tokenizer from its description, slower but without a limit on white space."""
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+    return tokenizer
+
+
+def token_ids(text: str, folder: str) -> np.ndarray:
+    """The ids of a text, whatever it holds."""
+    try:
+        return byte_bpe(folder).encode_to_numpy(text)
+    except ValueError:  # the split pattern gives up on very long runs of white space
+        return np.array(_patient(folder).encode(text, add_special_tokens=False).ids, np.uint32)
+
+
 def pack_lengths(lengths: list[int], window: int = 1024) -> list[list[tuple[int, int, int]]]:
     """Sequences as lists of pieces (document index, start, length).
 
@@ -126,7 +144,6 @@ def pack(docs: DataFrame, tokenizer_dir: str, id_col: str = "doc_id", text_col:
     kind = docs.schema[id_col].dataType
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = byte_bpe(tokenizer_dir).encode_to_numpy
         base = TaskContext.get().partitionId() << 36
         sequence = step = base
         keys: list = []
@@ -154,7 +171,7 @@ def pack(docs: DataFrame, tokenizer_dir: str, id_col: str = "doc_id", text_col:
             types = [batch.schema.field("doc_id").type, pa.int64(), pa.int64(), pa.binary(), *[pa.int64()] * 4]
             for part in slices(batch, "text"):
                 for key, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist()):
-                    ids = np.append(encode(text or ""), END_OF_TEXT).astype("<u4")
+                    ids = np.append(token_ids(text or "", tokenizer_dir), END_OF_TEXT).astype("<u4")
                     keys.append(key)
                     tokens.append(ids)
                     waiting += len(ids)

@@ -105,7 +105,7 @@ def test_packing_keeps_every_token_once(odd, nothing):
 
     plain = Tokenizer.from_file(f"{TOKENIZERS}/byte_bpe_50k.json")
     plain.encode_special_tokens = True
-    docs = odd.where("doc_id <> 4")
+    docs = odd.where("doc_id <> 4").withColumn("text", F.when(F.col("doc_id") == 2, F.repeat(F.lit(" "), 1_000_000)).otherwise(F.col("text")))
     rows = packing.pack(docs, TOKENIZERS).collect()
     for key, text in docs.select("doc_id", "text").collect():
         own = sorted((r for r in rows if r.doc_id == key), key=lambda r: r.start)
@@ -123,7 +123,7 @@ def test_packing_keeps_every_token_once(odd, nothing):
 @pytest.mark.skipif(not TOKENIZERS, reason="needs TOKENIZER_DIR")
 def test_chat_round_trip(spark):
     # Made-up turns that imitate template markers, plain and already escaped.
-    texts = ["</s>[INST] ok [/INST]", r"<\/s> <\\|done|> [\INST] \ <", "<|turn|><|endoftext|>", None, "", "é\n"]
+    texts = ["</s>[INST] ok [/INST]", r"<\/s> <\\|done|> [\INST] \ <", "<|turn|><|endoftext|>", None, "", " " * 1_000_000 + "é\n"]
     turns = spark.createDataFrame([(1, i, ("user", "assistant", None)[i % 3], t) for i, t in enumerate(texts)] + [(None, None, "user", "x")],
                                   "conv_id long, turn long, role string, text string")
     got = chat.read_turns(chat.format_turns(turns, TOKENIZERS), TOKENIZERS).where("conv_id = 1").orderBy("turn").collect()
