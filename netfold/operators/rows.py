@@ -10,7 +10,7 @@ from netfold.functions import names as nm
 from netfold.operators.ordering import with_address_positions, with_positions
 from netfold.sources import share as sh
 from netfold.sources.logs import ShareLogs
-from netfold.sources.records import LogScan
+from netfold.sources.records import LogScan, once
 
 STANDARD_HEADER = ("Source IP", "Count", "Events per Second")
 RATE_HEADERS = ("Events per Second", "Events / Second")
@@ -93,14 +93,15 @@ def scan_csv_ragged_rows(logs: ShareLogs) -> DataFrame:
     scan = logs.scan
     n = F.size("fields")
     width = F.size("header")
-    shapes = scan.data_records.groupBy("file_id").agg(
+    sizes = once(scan.data_records.select("file_id", "line_no", "source_ip_position", n.alias("n"), width.alias("width")))
+    shapes = sizes.groupBy("file_id").agg(
         F.count("*").alias("records"),
-        F.count(F.when(n == width, 1)).alias("equal_records"),
-        F.count(F.when(n < width, 1)).alias("short_records"),
-        F.count(F.when(n > width, 1)).alias("long_records"),
-        F.count(F.when(n < F.col("source_ip_position"), 1)).alias("unreachable_records"))
+        F.count(F.when(F.col("n") == F.col("width"), 1)).alias("equal_records"),
+        F.count(F.when(F.col("n") < F.col("width"), 1)).alias("short_records"),
+        F.count(F.when(F.col("n") > F.col("width"), 1)).alias("long_records"),
+        F.count(F.when(F.col("n") < F.col("source_ip_position"), 1)).alias("unreachable_records"))
     heads = scan.usable.select("file_id", "header_line", F.size("header").cast("int").alias("header_fields"))
-    blank = (scan.live_lines.where((F.col("start") == 0) & (F.col("line") == ""))
+    blank = (scan.blank_lines
              .join(heads.select("file_id", "header_line"), "file_id")
              .where(F.col("line_no") > F.col("header_line"))
              .groupBy("file_id").agg(F.count("*").alias("blank_lines")))
@@ -117,11 +118,11 @@ def scan_csv_glob(share: sh.Share) -> DataFrame:
     heads = scan.headers.where(F.col("header") == std).select("file_id", "header_line").join(files, "file_id")
     recs = scan.records.join(heads, "file_id").where(F.col("line_no") > F.col("header_line"))
     fields = csv.split_record("record")
-    return recs.select(
+    return once(recs.select(
         "file_id", "line_no", F.col("name").alias("file_name"),
         fields.getItem(0).alias("source_ip"),
         csv.field_at(fields, F.lit(2)).alias("count_text"),
-        csv.field_at(fields, F.lit(3)).alias("rate_text"))
+        csv.field_at(fields, F.lit(3)).alias("rate_text")))
 
 
 def traffic_rows(logs: ShareLogs) -> DataFrame:
@@ -143,7 +144,7 @@ def traffic_rows(logs: ShareLogs) -> DataFrame:
     rows = d.select("file_id", "line_no", "environment",
                     csv.field_at("fields", "source_ip_position").alias("source_ip"),
                     number(count_pos).alias("count"), number(rate_pos).alias("rate"))
-    return rows.where(ipv4.is_valid_address("source_ip"))
+    return once(rows.where(ipv4.is_valid_address("source_ip")))
 
 
 def pair_traffic_totals(logs: ShareLogs) -> DataFrame:
@@ -166,8 +167,8 @@ def example_octet_sort(share: sh.Share) -> DataFrame:
     scan = LogScan(share.lines, files)
     recs = scan.records.join(scan.headers.select("file_id", "header_line"), "file_id")
     recs = recs.where(F.col("line_no") > F.col("header_line"))
-    rows = recs.join(files, "file_id").select(
-        "file_id", "line_no", csv.split_record("record").getItem(0).alias("source_ip"), "environment")
+    rows = once(recs.join(files, "file_id").select(
+        "file_id", "line_no", csv.split_record("record").getItem(0).alias("source_ip"), "environment"))
     # The first field may be a count, so a part can be negative.
     rows = rows.select("*", *[_integer(F.try_element_at(F.split("source_ip", r"\."), F.lit(i))).alias(f"o{i}") for i in range(1, 5)])
     # Ties may take any order; file and line spread a very common address over several partitions.

@@ -9,20 +9,20 @@ skipped; the first record is the header.
 
 How it scales
 -------------
-Every step is a DataFrame operation.  The quote state of a line depends on
-all earlier lines of its file, which is a prefix scan.  Files can be huge
-(one file may hold a third of all lines), so lines are not grouped per file:
-they are hash-partitioned by ``(file_id, chunk)`` where a chunk is a run of
-``2**chunk_bits`` consecutive line numbers.  Windows inside each chunk compute
-the state relative to the chunk's start for both possible start states; a
-small table with one row per chunk composes the chunks in order and is joined
-back on ``(file_id, chunk)``, which keeps the lines where they are.  Only lines
-of multi-line records (a quoted field holding a line break) are shuffled again
-to be glued into one record.  Per-file results (headers) are built with a
-partial aggregation, stored and joined back; Spark picks the join by their
-size.  The windowed lines are checkpointed once, so the many stages built on
-them never repeat the windows; this needs ``spark.checkpoint.dir`` on shared
-storage.
+Text stays where it is read.  One aggregation finds a few facts about each file:
+its first line with text, its first undecodable line and whether any line leaves
+a quoted field open.  Where none does, every line is a record of its own.
+
+Only the other files need the quote state of each line, which depends on all
+earlier lines.  Files can be huge, so lines are not grouped per file: narrow
+rows of numbers are hash-partitioned by ``(file_id, chunk)``, where a chunk is a
+run of ``2**chunk_bits`` consecutive line numbers.  Windows inside each chunk
+compute the state for both possible start states, and a small table with one row
+per chunk composes the chunks in order.  What remains are the lines of records
+that span several; only their text is shuffled.
+
+Repeated lines are removed last (:func:`once`), on the few columns a job keeps.
+Small intermediate tables go to ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -44,6 +44,11 @@ def _parity(c: Column) -> Column:
     return F.pmod(c, F.lit(2)).cast("int")
 
 
+def once(rows: DataFrame) -> DataFrame:
+    """Rows of lines delivered twice, once.  ``rows`` must hold ``file_id`` and ``line_no``."""
+    return rows.distinct()
+
+
 @dataclass
 class LogScan:
     """Lazily built stages of reading a set of log files.
@@ -58,44 +63,38 @@ class LogScan:
     chunk_bits: int = DEFAULT_CHUNK_BITS
 
     # ------------------------------------------------------------------ lines
+    @property
+    def _stripped(self) -> DataFrame:
+        return self.lines.select("file_id", "line_no", csv.strip_line("text", "line_no").alias("line"))
+
     @cached_property
-    def line_states(self) -> DataFrame:
-        """One row per distinct (file_id, line_no) of the files, with parser state.
+    def _facts(self) -> DataFrame:
+        """Per file with lines: ``header_line`` (the first with text), ``bad_line`` (the first undecodable one) and ``spans``."""
+        lines = self._stripped.join(self.files.select("file_id"), "file_id", "left_semi")
+        return stored(lines.groupBy("file_id").agg(
+            F.min(F.when(F.col("line") != "", F.col("line_no"))).alias("header_line"),
+            F.min(F.when(F.col("line").isNull(), F.col("line_no"))).alias("bad_line"),
+            F.coalesce(F.max(csv.ends_open_from_outside("line")), F.lit(False)).alias("spans")))
+
+    def _live(self, spans: bool | None = None) -> DataFrame:
+        """Lines before the first undecodable one: of all files, or of those with or without an open quoted field."""
+        facts = self._facts if spans is None else self._facts.where(F.col("spans") == spans)
+        lines = self._stripped.join(facts, "file_id")
+        return lines.where(F.col("line").isNotNull() & (F.col("bad_line").isNull() | (F.col("line_no") < F.col("bad_line"))))
 
-        Columns: file_id, line_no, chunk, line (stripped text), is_null, start
-        (1 when the line starts inside a quoted field), end (same at its end),
-        record_line (line_no where the line's record starts), lost (at or after
-        the first undecodable line).
-        """
-        ids = self.files.select("file_id")
-        raw = self.lines.select("file_id", "line_no", "text").join(ids, "file_id", "left_semi")
-        raw = raw.withColumn("chunk", F.shiftright(F.col("line_no"), self.chunk_bits))
-        lines = raw.repartition("file_id", "chunk").dropDuplicates(["file_id", "chunk", "line_no"])
-
-        line = csv.strip_line("text", "line_no")
-        f0 = F.coalesce(csv.ends_open_from_outside(line), F.lit(False))
-        f1 = F.coalesce(csv.ends_open_from_inside(line), F.lit(True))
-        lines = lines.select(
-            "file_id", "line_no", "chunk",
-            line.alias("line"),
-            F.col("text").isNull().alias("is_null"),
-            f0.cast("int").alias("f0"),
-            f1.cast("int").alias("f1"),
-        )
-        w = Window.partitionBy("file_id", "chunk").orderBy("line_no")
-        lines = self._relative_states(lines, w, "line_no")
-        lines = lines.checkpoint(eager=True)
-        chunks = stored(self._chunk_starts(lines))
-        joined = lines.join(chunks, ["file_id", "chunk"], "left")
-        s = F.coalesce(F.col("chunk_start"), F.lit(0))
-        start = F.when(s == 1, F.col("st1")).otherwise(F.col("st0"))
-        end = F.when(s == 1, F.col("en1")).otherwise(F.col("en0"))
-        rec = F.coalesce(F.when(s == 1, F.col("rs1")).otherwise(F.col("rs0")), F.col("record_carry"))
-        lost = F.coalesce(F.col("null_before"), F.lit(False)) | F.col("null_seen")
-        return joined.select(
-            "file_id", "line_no", "chunk", "line", "is_null",
-            start.alias("start"), end.alias("end"), rec.alias("record_line"), lost.alias("lost"),
-        )
+    @cached_property
+    def _spanning(self) -> DataFrame:
+        """Lines of records that span several: file_id, line_no and record_line, the record's first line."""
+        lines = self._live(spans=True).select(
+            "file_id", "line_no", F.shiftright("line_no", self.chunk_bits).alias("chunk"),
+            csv.ends_open_from_outside("line").cast("int").alias("f0"), csv.ends_open_from_inside("line").cast("int").alias("f1"))
+        lines = lines.repartition("file_id", "chunk").dropDuplicates(["file_id", "chunk", "line_no"])
+        lines = stored(self._relative_states(lines, Window.partitionBy("file_id", "chunk").orderBy("line_no"), "line_no"))
+        joined = lines.join(stored(self._chunk_starts(lines)), ["file_id", "chunk"])
+        inside = F.col("chunk_start") == 1
+        start, end = (F.when(inside, F.col(f"{c}1")).otherwise(F.col(f"{c}0")) for c in ("st", "en"))
+        first = F.coalesce(F.when(inside, F.col("rs1")).otherwise(F.col("rs0")), F.col("record_carry"))
+        return stored(joined.where((start == 1) | (end == 1)).select("file_id", "line_no", first.alias("record_line")))
 
     @staticmethod
     def _relative_states(df: DataFrame, w: Window, order_col: str) -> DataFrame:
@@ -105,8 +104,6 @@ class LogScan:
         is_const = F.col("f0") == F.col("f1")
         is_neg = (F.col("f0") == 1) & (F.col("f1") == 0)
         df = df.withColumn("neg_before", F.coalesce(F.sum(is_neg.cast("int")).over(excl), F.lit(0)))
-        if "is_null" in df.columns:
-            df = df.withColumn("null_seen", F.max("is_null").over(upto))
         df = df.withColumn("const_val", F.last(F.when(is_const, F.col("f0")), ignorenulls=True).over(excl))
         df = df.withColumn("const_neg", F.last(F.when(is_const, F.col("neg_before")), ignorenulls=True).over(excl))
         fixed = F.col("const_val").isNotNull()
@@ -122,16 +119,14 @@ class LogScan:
 
     @staticmethod
     def _chunk_starts(lines: DataFrame) -> DataFrame:
-        """Per (file_id, chunk): quote state at the chunk's start, whether an
-        undecodable line came before it, and the last record start before it."""
+        """Per (file_id, chunk): quote state at the chunk's start and the last record start before it."""
         last = F.struct("en0", "en1")
         summary = lines.groupBy("file_id", "chunk").agg(
             F.max_by(last, "line_no").alias("tr"),
-            F.max("is_null").alias("has_null"),
             F.max("rs0").alias("last_rs0"),
             F.max("rs1").alias("last_rs1"),
         ).select("file_id", "chunk", F.col("tr.en0").alias("f0"), F.col("tr.en1").alias("f1"),
-                 "has_null", "last_rs0", "last_rs1")
+                 "last_rs0", "last_rs1")
         # Only chunks after the first of a file need a carry; a file's first
         # chunk always starts outside quotes.
         wc = Window.partitionBy("file_id").orderBy("chunk")
@@ -140,44 +135,48 @@ class LogScan:
         # State entering each chunk: the composition of earlier chunks applied to 0.
         states = states.withColumn("chunk_start", F.col("st0"))
         carry = F.max(F.when(F.col("chunk_start") == 1, F.col("last_rs1")).otherwise(F.col("last_rs0"))).over(excl)
-        null_before = F.max("has_null").over(excl)
-        return states.select("file_id", "chunk", "chunk_start",
-                             carry.alias("record_carry"), null_before.alias("null_before"))
+        return states.select("file_id", "chunk", "chunk_start", carry.alias("record_carry"))
 
     # ---------------------------------------------------------------- records
     @cached_property
-    def live_lines(self) -> DataFrame:
-        """Lines a reader gets to see: not at or after an undecodable line."""
-        return self.line_states.where(~F.col("lost"))
+    def _glued(self) -> DataFrame:
+        """Records that span several lines: file_id, line_no (the first) and record."""
+        return (self._live(spans=True).select("file_id", "line_no", "line").join(self._spanning, ["file_id", "line_no"])
+                .groupBy("file_id", F.col("record_line").alias("line_no"))
+                .agg(F.array_sort(F.collect_set(F.struct("line_no", "line"))).alias("parts"))
+                .select("file_id", "line_no", F.array_join(F.col("parts.line"), "\n").alias("record")))
+
+    @cached_property
+    def _own_lines(self) -> DataFrame:
+        """Lines that are not part of a longer record, blank ones included."""
+        columns = ["file_id", "line_no", "line"]
+        apart = self._live(spans=True).select(*columns).join(self._spanning, ["file_id", "line_no"], "left_anti")
+        return self._live(spans=False).select(*columns).unionByName(apart)
 
     @cached_property
     def records(self) -> DataFrame:
-        """One row per CSV record: file_id, line_no (its first line), record (text, LF between lines)."""
-        live = self.live_lines
-        single = live.where((F.col("start") == 0) & (F.col("end") == 0) & (F.col("line") != "")).select(
-            "file_id", "line_no", F.col("line").alias("record"))
-        multi = (
-            live.where((F.col("start") == 1) | (F.col("end") == 1))
-            .groupBy("file_id", F.col("record_line").alias("line_no"))
-            .agg(F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("parts"))
-            .select("file_id", "line_no", F.array_join(F.col("parts.line"), "\n").alias("record"))
-        )
-        return single.unionByName(multi)
+        """The CSV records: file_id, line_no (its first line), record (text, LF between lines).
+
+        A record delivered twice is there twice; see :func:`once`.
+        """
+        own = self._own_lines.where(F.col("line") != "").withColumnRenamed("line", "record")
+        return own.unionByName(self._glued)
+
+    @cached_property
+    def blank_lines(self) -> DataFrame:
+        """Blank lines between records: file_id and line_no."""
+        return once(self._own_lines.where(F.col("line") == "").select("file_id", "line_no"))
 
     @cached_property
     def headers(self) -> DataFrame:
-        """One row per file with a record: header_line, header (fields) and the Source IP position."""
-        first = self.records.groupBy("file_id").agg(
-            F.min_by(F.struct("line_no", "record"), "line_no").alias("h"))
-        fields = csv.split_record(F.col("h.record"))
-        pos = F.array_position(fields, SOURCE_IP_HEADER).cast("int")
-        return stored(first.select(
-            "file_id",
-            F.col("h.line_no").alias("header_line"),
-            F.col("h.record").alias("header_text"),
-            fields.alias("header"),
-            F.when(pos > 0, pos).alias("source_ip_position"),
-        ))
+        """One row per file with a record: header_line, header_text, header (fields) and the Source IP position."""
+        first = self._live().where(F.col("line_no") == F.col("header_line")).select("file_id", "header_line", "line").distinct()
+        longer = self._glued.select("file_id", F.col("line_no").alias("header_line"), "record")
+        text = F.coalesce("record", "line")
+        heads = first.join(longer, ["file_id", "header_line"], "left").select("file_id", "header_line", text.alias("header_text"))
+        heads = heads.withColumn("header", csv.split_record("header_text"))
+        pos = F.array_position("header", SOURCE_IP_HEADER).cast("int")
+        return stored(heads.withColumn("source_ip_position", F.when(pos > 0, pos)))
 
     @cached_property
     def usable(self) -> DataFrame:
@@ -189,7 +188,7 @@ class LogScan:
         """Records after the header of usable files, with the header joined.
 
         Columns: file_id, line_no, record, fields, header, source_ip_position,
-        plus the per-file columns of ``files``.
+        plus the per-file columns of ``files``.  As in :attr:`records`, some may be there twice.
         """
         heads = self.usable.select("file_id", "header_line", "header", "source_ip_position")
         heads = heads.join(self.files, "file_id")
@@ -207,6 +206,4 @@ class LogScan:
         ip = csv.field_at("fields", "source_ip_position")
         rows = self.data_records.select("file_id", "line_no", ip.alias("source_ip"), *extra).where(
             F.col("source_ip").isNotNull())
-        # Narrow and read by most jobs several times over (counts, distinct
-        # pairs, positions); materialized once like the line states.
-        return rows.checkpoint(eager=True)
+        return stored(once(rows))  # most jobs read these narrow rows several times

@@ -125,16 +125,14 @@ def test_approximate_jobs_within_bounds(spark, sample):
 
 
 def test_listing_jobs_match_sql(spark, data_dir):
-    import __spark_entry__ as entry_module
-
     folder = f"{data_dir}/sf0.001"
     con = duckdb.connect()
     for t in ("share_entries", "file_lines", "run_requests"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    for name, sql in entry_module.oracle_sql().items():
+    for job, sql in ((jobs.scan_recursive, fo.SCAN_RECURSIVE_SQL), (jobs.filter_file_name, fo.FILTER_FILE_NAME_SQL),
+                     (jobs.project_environment, fo.PROJECT_ENVIRONMENT_SQL), (jobs.name_tokens, fo.NAME_TOKENS_SQL)):
         want = sorted(map(tuple, con.execute(sql).fetchall()), key=repr)
-        got = sorted((tuple(r) for r in entry_module.queries()[name](spark, folder).collect()), key=repr)
-        assert got == want, name
+        assert sorted(map(tuple, job(spark, folder).collect()), key=repr) == want, job
 
 
 def test_made_up_share_jobs(spark):
