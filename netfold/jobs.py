@@ -20,7 +20,7 @@ from netfold.operators import rows as rw
 from netfold.plans import combine as cb
 from netfold.plans import partials as pt
 from netfold.plans import runs as rn
-from netfold.session import work_dir
+from netfold.session import stored, work_dir
 from netfold.sources.logs import ShareLogs
 from netfold.sources.share import load_share
 
@@ -123,6 +123,10 @@ def example_octet_sort(spark, folder) -> DataFrame:
     return rw.example_octet_sort(load_share(spark, folder))
 
 
+def ingest_traffic_table(spark, folder) -> DataFrame:
+    return stored(rw.traffic_table(ShareLogs(load_share(spark, folder), carry=("modified_at",))))
+
+
 # Pairs
 def distinct_pairs(spark, folder) -> DataFrame:
     return rw.distinct_pairs(_logs(spark, folder))
@@ -285,3 +289,7 @@ def last_ok_run_per_output(spark, folder) -> DataFrame:
 
 def execute_run_requests(spark, folder) -> DataFrame:
     return rn.execute_run_requests(load_share(spark, folder))
+
+
+def runner_coverage(spark, folder) -> DataFrame:
+    return rn.runner_coverage(load_share(spark, folder))

@@ -125,6 +125,38 @@ def scan_csv_glob(share: sh.Share) -> DataFrame:
         csv.field_at(fields, F.lit(3)).alias("rate_text")))
 
 
+def _rate_position() -> Column:
+    """The first ``Events per Second`` column, or else ``Events / Second``; 0 without either."""
+    return F.coalesce(F.nullif(F.array_position("header", RATE_HEADERS[0]), F.lit(0)), F.array_position("header", RATE_HEADERS[1]))
+
+
+def _text_at(position: Column) -> Column:
+    return F.when(position > 0, csv.field_at("fields", position))
+
+
+def _number_at(position: Column) -> Column:
+    text = _text_at(position)
+    return F.when(text.rlike(_SIGNED_INT), text.try_cast("bigint"))
+
+
+def traffic_table(logs: ShareLogs) -> DataFrame:
+    """All scanned records as one typed table, whatever their files' headers.
+
+    ``other_fields`` keeps, in order, what no column reads, so nothing of a record is lost.
+    ``logs`` must carry ``modified_at``.
+    """
+    at = {"source_ip": F.col("source_ip_position"), "destination_ip": F.array_position("header", "Destination IP"),
+          "event_count": F.array_position("header", "Count"), "event_rate": _rate_position(), "note": F.array_position("header", "Note")}
+    read = F.array(*[p.cast("int") for p in at.values()])
+    rest = F.filter("fields", lambda _, i: ~F.array_contains(read, i + 1))
+    kinds = {name: _number_at if name.startswith("event_") else _text_at for name in at}
+    rows = logs.scan.data_records.select("file_id", "line_no", "environment", "modified_at",
+                                         *[kinds[name](p).alias(name) for name, p in at.items()], rest.alias("other_fields"))
+    rows = once(rows.where(F.col("source_ip").isNotNull()))
+    return rows.select("file_id", "line_no", "environment", "modified_at", "source_ip", "destination_ip", "event_count", "event_rate",
+                       "note", "other_fields")
+
+
 def traffic_rows(logs: ShareLogs) -> DataFrame:
     """Valid records with their count and rate fields located by header name.
 
@@ -133,17 +165,9 @@ def traffic_rows(logs: ShareLogs) -> DataFrame:
     counts when it is an optional minus sign and ASCII digits, otherwise null.
     """
     d = logs.scan.data_records
-    count_pos = F.array_position("header", "Count")
-    rate_pos = F.coalesce(F.nullif(F.array_position("header", RATE_HEADERS[0]), F.lit(0)),
-                          F.array_position("header", RATE_HEADERS[1]))
-
-    def number(pos):
-        f = F.when(pos > 0, csv.field_at("fields", pos))
-        return F.when(f.rlike(_SIGNED_INT), f.try_cast("bigint"))
-
     rows = d.select("file_id", "line_no", "environment",
                     csv.field_at("fields", "source_ip_position").alias("source_ip"),
-                    number(count_pos).alias("count"), number(rate_pos).alias("rate"))
+                    _number_at(F.array_position("header", "Count")).alias("count"), _number_at(_rate_position()).alias("rate"))
     return once(rows.where(ipv4.is_valid_address("source_ip")))
 
 

@@ -10,6 +10,7 @@ runs in a single task.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,10 +20,10 @@ from netfold.operators import files as fo
 from netfold.operators.analytics import first_arrivals
 from netfold.operators.ordering import with_address_positions
 from netfold.sinks import publish
+from netfold.sinks.publish import RESULT_HEADER
 from netfold.sources import share as sh
 from netfold.sources.logs import ShareLogs
 
-RESULT_HEADER = "Source IP,Environment"
 RESULT_NAME = "Combined.csv"
 
 
@@ -57,16 +58,25 @@ def counted_lines(logs: ShareLogs) -> DataFrame:
                              "position", has_usable_file(logs))
 
 
-def run_combine(logs: ShareLogs, output_dir: str, input_dir: str | None = None) -> bool:
+def strict_lines(logs: ShareLogs) -> DataFrame:
+    """Lines of the published result with canonical addresses only."""
+    return result_lines(logs, combined_strict(logs))
+
+
+def run_combine(logs: ShareLogs, output_dir: str, input_dir: str | None = None,
+                lines: Callable[[ShareLogs], DataFrame] = result_lines) -> bool:
     """Check folders, then publish the combined result into ``output_dir``.
 
+    ``lines`` builds the file: :func:`result_lines`, :func:`strict_lines` or :func:`counted_lines`.
+    To refresh a result, pass the logs as of the new time.
+
     Fails with :class:`publish.OutputFolderMissing` before
-    :class:`publish.InputFolderMissing`.  With no usable file the old result is
-    removed; with usable files but no valid address a header-only file is written.
+    :class:`publish.InputFolderMissing`.  With no usable file an old result is
+    emptied; with usable files but no valid address a header-only file is written.
     """
     spark = logs.share.spark
     publish.require_folders(spark, output_dir, input_dir)
-    return publish.publish_lines(result_lines(logs), output_dir, RESULT_NAME)
+    return publish.publish_lines(lines(logs), output_dir, RESULT_NAME)
 
 
 def per_collector_combined(logs: ShareLogs) -> DataFrame:
@@ -77,6 +87,12 @@ def per_collector_combined(logs: ShareLogs) -> DataFrame:
     return with_address_positions(pairs, ["collector"]).select("collector", "source_ip", "environment", "position")
 
 
+def publish_per_collector(logs: ShareLogs, folders: dict[str, str]) -> list[str]:
+    """Publish each collector's own result; ``folders`` maps collectors to output folders."""
+    usable = logs.scan.usable.join(logs.files, "file_id").select(sh.collector("path").alias("collector"))
+    return publish.publish_each(per_collector_combined(logs), "collector", folders, usable)
+
+
 def published_files(share: sh.Share) -> DataFrame:
     """Each collector's present published result ``/share/outbound/<collector>/Combined.csv``."""
     files = sh.files_under(share.entries, sh.OUTBOUND_ROOT).where(F.col("name") == RESULT_NAME)

@@ -16,11 +16,15 @@ from pyspark.sql import functions as F
 
 from netfold.operators import files as fo
 from netfold.operators.ordering import with_address_positions
+from netfold.session import stored
 from netfold.sinks import publish
+from netfold.sinks.publish import RESULT_HEADER
 from netfold.sources import share as sh
 from netfold.sources.logs import ShareLogs
 
 RUNNERS = 18
+#: Tasks that write one partial, at most.
+PARTIAL_WRITERS = 16
 PAIR_SCHEMA = "source_ip STRING, environment STRING"
 
 
@@ -49,7 +53,9 @@ def store_partials(partials: DataFrame, folder: str, batches: int) -> list[str]:
                                           F.lit(None).cast("string").alias("source_ip"),
                                           F.lit(None).cast("string").alias("environment"))
     rows = partials.select(F.col("batch").cast("int"), "source_ip", "environment").unionByName(markers)
-    rows.repartition("batch").write.mode("error").partitionBy("batch").parquet(folder)
+    # A salt lets several tasks write each batch.
+    salt = F.pmod(F.xxhash64("source_ip"), F.lit(PARTIAL_WRITERS))
+    rows.repartition("batch", salt).write.mode("error").partitionBy("batch").parquet(folder)
     return [f"{folder}/batch={b}" for b in range(batches)]
 
 
@@ -76,13 +82,25 @@ def merge_partials(logs: ShareLogs, work_dir: str, batches: int = RUNNERS) -> Da
     return merged.groupBy("source_ip", "environment").agg(F.countDistinct("batch").alias("batches"))
 
 
-def publish_collected(share: sh.Share, output_dir: str, runners: int = RUNNERS) -> bool:
-    """Mode collect for one real output folder: publish the merged result there."""
-    from netfold.plans.combine import RESULT_HEADER, RESULT_NAME
+def publish_partials(logs: ShareLogs, output_dir: str, input_dir: str | None = None, runners: int = RUNNERS) -> list[int]:
+    """Mode reduce: write each runner's pairs to ``.Combined_<runner>.csv`` in ``output_dir``.
 
-    rows = collect_partials(share, runners).where(F.col("output_dir") == output_dir.rstrip("/"))
-    any_partial = fo.partial_files(share, runners).where(F.col("output_dir") == output_dir.rstrip("/")) \
-        .agg((F.count("*") > 0).alias("has_input"))
-    return publish.publish_lines(
-        publish.csv_lines(rows, ["source_ip", "environment"], RESULT_HEADER, "position", any_partial),
-        output_dir, RESULT_NAME)
+    Folders are checked first.  A runner without a usable file writes nothing and an old
+    partial of its becomes empty.  Returns the runners that wrote one.
+    """
+    publish.require_folders(logs.share.spark, output_dir, input_dir)
+    pairs = stored(with_address_positions(reduce_partials(logs, runners), ["runner_id"]))
+    usable = stored(logs.scan.usable.select(F.pmod("file_id", F.lit(runners)).alias("runner_id")).distinct())
+    return [n for n in range(runners) if publish.publish_lines(publish.csv_lines(
+        pairs.where(F.col("runner_id") == n), ["source_ip", "environment"], RESULT_HEADER,
+        has_input=usable.where(F.col("runner_id") == n).agg((F.count("*") > 0).alias("has_input"))),
+        output_dir, f".Combined_{n}.csv")]
+
+
+def publish_collected(share: sh.Share, folders: dict[str, str], runners: int = RUNNERS) -> list[str]:
+    """Mode collect: publish the merged partials of each output folder.
+
+    ``folders`` maps a listed output folder to the one to publish into.  Partials stay where they are.
+    """
+    return publish.publish_each(collect_partials(share, runners), "output_dir", folders,
+                                fo.partial_files(share, runners))

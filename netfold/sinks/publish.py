@@ -6,7 +6,7 @@ into a fresh ``_``-prefixed staging folder inside the output folder (scans skip
 ``_`` names), the single part file is renamed to a hidden temporary name and
 then renamed over the old result with ``OVERWRITE`` semantics, which is atomic
 on HDFS and local file systems.  The staging folder, made by this run, is
-removed afterwards.
+removed afterwards; nothing else is ever deleted.
 """
 
 from __future__ import annotations
@@ -17,6 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netfold.functions import csv
+from netfold.session import stored
+
+
+#: First line of every published result of pairs.
+RESULT_HEADER = "Source IP,Environment"
 
 
 class OutputFolderMissing(FileNotFoundError):
@@ -67,8 +72,8 @@ def require_folders(spark: SparkSession, output_dir: str, input_dir: str | None
 def publish_lines(lines: DataFrame, output_dir: str, name: str = "Combined.csv") -> bool:
     """Write ``lines`` (line_no, text) as ``output_dir/name``, replacing the old file in one step.
 
-    With no lines the old file is removed and nothing is written.  Returns
-    whether a file was published.  Only ``name`` and the staging items made
+    With no lines an old file becomes an empty one, so no outdated result stays, and
+    a missing one stays missing.  Returns whether a result was published.  Only ``name`` and the staging items made
     here are touched; every other file in the folder stays as it is.
     """
     spark = lines.sparkSession
@@ -82,11 +87,9 @@ def publish_lines(lines: DataFrame, output_dir: str, name: str = "Combined.csv")
     try:
         parts = [s.getPath() for s in fs.listStatus(staging) if s.getPath().getName().startswith("part-")]
         size = sum(fs.getFileStatus(p).getLen() for p in parts)
-        if not parts or size == 0:
-            if fs.exists(out):
-                fs.delete(out, False)
+        if size == 0 and not fs.exists(out):
             return False
-        if len(parts) > 1:
+        if len(parts) != 1:
             raise RuntimeError(f"expected one part file in {staging}, found {len(parts)}")
         tmp = jvm.org.apache.hadoop.fs.Path(f"{output_dir.rstrip('/')}/.{name}.{token}.tmp")
         if not fs.rename(parts[0], tmp):
@@ -96,11 +99,36 @@ def publish_lines(lines: DataFrame, output_dir: str, name: str = "Combined.csv")
         opts = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
         opts[0] = overwrite
         fc.rename(tmp, out, opts)
-        return True
+        return size > 0
     finally:
         fs.delete(staging, True)
 
 
-def write_table(df: DataFrame, path: str) -> None:
-    """Write ``df`` as a Parquet table at ``path``, replacing any earlier table there."""
-    df.write.mode("overwrite").parquet(path)
+def publish_each(rows: DataFrame, group: str, folders: dict, with_input: DataFrame) -> list:
+    """Publish one ``Combined.csv`` per group, each into its own folder.
+
+    ``rows`` has ``group``, ``source_ip``, ``environment`` and ``position``; ``folders``
+    maps a group to its output folder, and ``with_input`` lists the groups that had
+    something to read.  Every folder is checked before anything is written.  Returns the groups published.
+    """
+    for folder in folders.values():
+        require_folders(rows.sparkSession, folder)
+    rows, with_input = stored(rows), stored(with_input.select(group).distinct())
+    return [key for key, folder in folders.items() if publish_lines(csv_lines(
+        rows.where(F.col(group) == key), ["source_ip", "environment"], RESULT_HEADER,
+        has_input=with_input.where(F.col(group) == key).agg((F.count("*") > 0).alias("has_input"))), folder)]
+
+
+def commit_folder(df: DataFrame, path: str) -> None:
+    """Write ``df`` as Parquet so that ``path`` either holds all of it or does not exist.
+
+    A folder that is already there is complete and stays as it is.
+    """
+    spark = df.sparkSession
+    target, fs, _ = _fs(spark, path)
+    if fs.exists(target):
+        return
+    staging, _, _ = _fs(spark, f"{target.getParent().toString()}/_commit-{uuid.uuid4().hex}")
+    df.write.parquet(staging.toString())
+    if not fs.rename(staging, target):
+        raise RuntimeError(f"could not rename {staging} to {target}")

@@ -6,8 +6,9 @@ ordinary DataFrame operations: the arrived files are read through
 :class:`netfold.sources.records.LogScan` (lines come from the static
 ``file_lines`` table), and the result is merged into a Parquet sink table.
 
-Exactly once: every micro-batch writes only its own ``batch_id=<n>`` folder of
-the sink, replacing it if the batch is replayed after a failure, and the
+Exactly once: every micro-batch moves its whole output into its own
+``batch_id=<n>`` folder of the sink in one step; if the batch is replayed after
+a failure and the folder is there, it stays.  The
 stream's checkpoint records which batches completed.  The set of pairs already
 appended *is* the sink, so a restart from the checkpoint resumes with the same
 state; no pair is lost or appended twice.
@@ -15,13 +16,12 @@ state; no pair is lost or appended twice.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netfold.functions import names as nm
 from netfold.operators import files as fo
+from netfold.sinks.publish import commit_folder, folder_exists
 from netfold.sources import share as sh
 from netfold.sources.logs import ShareLogs
 
@@ -36,21 +36,15 @@ def arrivals(spark: SparkSession, feed_dir: str, files_per_trigger: int = 1) ->
             .option("latestFirst", "false").parquet(feed_dir))
 
 
-def _sink_exists(spark: SparkSession, path: str) -> bool:
-    from netfold.sinks.publish import folder_exists
-
-    return folder_exists(spark, path)
-
-
 def _read_sink(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The sink table with its ``batch_id`` column (empty before the first batch)."""
-    if _sink_exists(spark, path):
+    if folder_exists(spark, path):
         return spark.read.parquet(path)
     return spark.createDataFrame([], schema + ", batch_id INT")
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(os.path.join(path, f"batch_id={batch_id}"))
+    commit_folder(df, f"{path.rstrip('/')}/batch_id={batch_id}")
 
 
 def _arrived_logs(share: sh.Share, batch: DataFrame) -> ShareLogs:

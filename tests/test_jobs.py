@@ -186,7 +186,7 @@ def test_publish_writes_bytes_and_replaces(spark, scratch_dir):
     assert sorted(n for n in os.listdir(out) if not n.endswith(".crc")) == ["Asia Prod 1.csv", "Combined.csv"]
     empty = ShareLogs(share, files=sh.input_files(share.entries).where(F.col("file_id") == 4))
     assert not cb.run_combine(empty, out)
-    assert not os.path.exists(os.path.join(out, "Combined.csv"))
+    assert os.path.getsize(os.path.join(out, "Combined.csv")) == 0  # no outdated result stays
 
 
 def test_region_stage_rollup_levels(spark, sample):
