@@ -47,11 +47,12 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     commit_folder(df, f"{path.rstrip('/')}/batch_id={batch_id}")
 
 
-def _arrived_logs(share: sh.Share, batch: DataFrame) -> ShareLogs:
+def _arrived_logs(share: sh.Share, batch: DataFrame, carry: tuple[str, ...] = ("arrived_at",)) -> ShareLogs:
     files = (batch.where((F.col("kind") == "file") & F.col("path").startswith(sh.INBOUND_ROOT)
                          & nm.name_accepted("name"))
-             .select(F.col("entry_id").alias("file_id"), nm.environment("name").alias("environment"), "arrived_at"))
-    return ShareLogs(share, files=files, carry=("arrived_at",))
+             .select(F.col("entry_id").alias("file_id"), nm.environment("name").alias("environment"), "arrived_at",
+                     F.to_date("modified_at").alias("day")))
+    return ShareLogs(share, files=files, carry=carry)
 
 
 PAIR_SCHEMA = "source_ip STRING, environment STRING, first_arrived_at TIMESTAMP_NTZ"
