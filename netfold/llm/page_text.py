@@ -46,7 +46,9 @@ BOILERPLATE_NAMES = set(
     "skip social sponsor sponsored subscribe subscription toolbar widget".split())
 ARTICLE = re.compile(r"^(article|main)\b|^\w+\b.*[. ](articlebody|article-body|article-content|entry-content|post-content|post-body)\b")
 
-_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?][^>]*>|<(?=[a-zA-Z/!?]).*", re.S)
+#: An attribute as browsers read it: a quote opens a value only after "=", and elsewhere is a character like others.
+_ATTRIBUTE = r"[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:\"[^\"]*+\"|'[^']*+'|[^\s>\"'][^\s>]*+))?+"
+_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[\s/]++|" + _ATTRIBUTE + r")*+)>|<[!?/][^>]*>|<(?=[a-zA-Z/!?]).*", re.S)
 _NAMES = re.compile(r"(?<![\w-])(class|id|role|itemprop)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>\"']+))", re.I)
 _UNSEEN = re.compile(r"(?<![\w-])hidden(?![\w-])(?!\s*=\s*[\"']?false)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
 

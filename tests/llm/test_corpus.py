@@ -205,6 +205,14 @@ def test_main_text_without_boilerplate(spark):
     assert page_text.extract(pages.where("false")).count() == 0
 
 
+@pytest.mark.parametrize("tag", ["<p title=it's>", '<p class="a"">', "<p 'x>", '<p title = "a > b">', "<p title=a=\"b>", '<p title="open>', "</ p>", "<p title=>"])
+def test_tags_end_where_browsers_end_them(tag):
+    # Made-up tags, most with a stray quote.
+    for after in ("", "<p>it's", "<p>it's late</p><p>isn't it"):
+        texts = [text for _, text, _ in page_text.blocks(f"<div>One{tag}Two</div>{after}")]
+        assert "".join(texts) == "OneTwo" + "".join(re.findall(r">([^<]+)", after))
+
+
 def test_quality_learns_from_few_labels(spark, odd, nothing):
     draw = np.random.default_rng(5)
     rows = []
