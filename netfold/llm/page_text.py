@@ -38,27 +38,34 @@ CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td
 CONTAINERS = set("ul ol dl table tbody thead select article section div body main".split())
 
 #: Elements and names (of a class, id or role) that mark what is not the article.
-BOILERPLATE_TAGS = set("nav header footer aside form button select menu dialog head fieldset".split())
+BOILERPLATE_TAGS = set("nav header footer aside button select menu dialog head fieldset".split())
 BOILERPLATE_NAMES = set(
     "ad ads adv advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies "
     "complementary contentinfo disqus footer gdpr header login masthead menu menubar modal nav navbar navigation newsletter notice "
     "notices overlay pagination popup promo promotion recommended related replies reply respond search share sharing sidebar signup "
     "skip social sponsor sponsored subscribe subscription toolbar widget".split())
+#: Names of what readers add, which can be longer than the article.
+REPLIES = set("comment comments disqus replies reply respond".split())
 ARTICLE = re.compile(r"^(article|main)\b|^\w+\b.*[. ](articlebody|article-body|article-content|entry-content|post-content|post-body)\b")
 
 #: An attribute as browsers read it: a quote opens a value only after "=", and elsewhere is a character like others.
-_ATTRIBUTE = r"[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:\"[^\"]*+\"|'[^']*+'|[^\s>\"'][^\s>]*+))?+"
+_ATTRIBUTE = r"([^\s/>][^\s/>=]*+)(?:\s*+=\s*+(?:\"([^\"]*+)\"|'([^']*+)'|([^\s>\"'][^\s>]*+)))?+"
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[\s/]++|" + _ATTRIBUTE + r")*+)>|<[!?/][^>]*>|<(?=[a-zA-Z/!?]).*", re.S)
-_NAMES = re.compile(r"(?<![\w-])(class|id|role|itemprop)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>\"']+))", re.I)
-_UNSEEN = re.compile(r"(?<![\w-])hidden(?![\w-])(?!\s*=\s*[\"']?false)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
+_ATTRIBUTES = re.compile(_ATTRIBUTE)
+_UNSEEN = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)(?![\w-])", re.I)
+#: Marks the kind of an element that is not shown; no name in a kind holds "|".
+UNSEEN = "|hidden"
 
 
 def _signature(tag: str, attributes: str) -> str:
     """An element's kind: its tag and names, without numbers."""
-    names = [n for m in _NAMES.finditer(attributes) for n in (m[2] or m[3] or m[4] or "").lower().split()]
+    own: dict[str, str] = {}
+    for m in _ATTRIBUTES.finditer(attributes):
+        own.setdefault(m[1].lower(), m[2] or m[3] or m[4] or "")
+    names = [n for a in ("class", "id", "role", "itemprop") for n in own.get(a, "").lower().split()]
     names = sorted({re.sub(r"[\d/|]+", "", n) for n in names} - {""})
-    unseen = " hidden" if _UNSEEN.search(re.sub(r"\b(class|id)\s*=\s*(\"[^\"]*\"|'[^']*')", "", attributes)) else ""
-    return " ".join([tag, *names]) + unseen
+    unseen = own.get("hidden", "false").lower() != "false" or _UNSEEN.search(unescape(own.get("style", "")))
+    return " ".join([tag, *names, *[UNSEEN] * bool(unseen)])
 
 
 def blocks(html: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
@@ -117,21 +124,24 @@ def blocks(html: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
 
 
 class Template:
-    """An element of a template: ``kind``, whether it repeats or is optional, what its slot holds, and its parts."""
+    """An element of a template: ``kind``, whether it repeats or is optional, what its slot holds, and its parts.
 
-    __slots__ = ("kind", "repeated", "optional", "text", "linked", "parts")
+    ``main`` is the text outside links in and below it on pages where that is most of the page's, less that on others.
+    """
+
+    __slots__ = ("kind", "repeated", "optional", "text", "linked", "main", "parts")
 
     def __init__(self, kind: str, repeated: bool = False, optional: bool = False, text: int = 0, linked: int = 0,
-                 parts: list[Template] | None = None):
-        self.kind, self.repeated, self.optional, self.text, self.linked = kind, repeated, optional, text, linked
+                 main: int = 0, parts: list[Template] | None = None):
+        self.kind, self.repeated, self.optional, self.text, self.linked, self.main = kind, repeated, optional, text, linked, main
         self.parts = parts or []
 
     def packed(self) -> list:
-        return [self.kind, int(self.repeated), int(self.optional), self.text, self.linked, [p.packed() for p in self.parts]]
+        return [self.kind, int(self.repeated), int(self.optional), self.text, self.linked, self.main, [p.packed() for p in self.parts]]
 
     @staticmethod
     def unpacked(x: list) -> Template:
-        return Template(x[0], bool(x[1]), bool(x[2]), x[3], x[4], [Template.unpacked(p) for p in x[5]])
+        return Template(x[0], bool(x[1]), bool(x[2]), x[3], x[4], x[5], [Template.unpacked(p) for p in x[6]])
 
     def __str__(self) -> str:
         inner = " ".join(["#text"] * bool(self.text) + [str(p) for p in self.parts])
@@ -150,10 +160,24 @@ def page_template(found: list[tuple[tuple[str, ...], str, int]]) -> Template:
         node.repeated = node.repeated or bool(node.text)
         node.text += len(text)
         node.linked += linked
+    _weigh(root)
     _fold(root)
     return root
 
 
+def _weigh(root: Template) -> None:
+    """Set ``main`` of all elements of a page."""
+    held: list[tuple[Template, int]] = []
+
+    def below(node: Template) -> int:
+        held.append((node, node.text - node.linked + sum(below(p) for p in node.parts if not p.kind.endswith(" " + UNSEEN))))
+        return held[-1][1]
+
+    total = below(root)
+    for node, own in held:
+        node.main = own if 2 * own > total else -own
+
+
 def _fold(node: Template) -> None:
     """Where a group of parts follows itself, keep one that repeats."""
     for part in node.parts:
@@ -176,6 +200,7 @@ def merge(a: Template, b: Template) -> None:
     """Align ``b`` with ``a`` and make ``a`` fit both."""
     a.text += b.text
     a.linked += b.linked
+    a.main += b.main
     a.repeated |= b.repeated
     a.optional |= b.optional
     out, at = [], 0
@@ -207,10 +232,23 @@ def merge(a: Template, b: Template) -> None:
     a.parts = out
 
 
-def _is_boilerplate(kind: str) -> bool:
-    tag, *names = kind.split(" ")
-    return tag in BOILERPLATE_TAGS or "hidden" in names or any(
-        w in BOILERPLATE_NAMES for n in names for w in (n, *re.split(r"[-_:]+", n)))
+def _has_headline(node: Template) -> bool:
+    return node.kind.split(" ")[0] == "h1" or any(map(_has_headline, node.parts))
+
+
+def _is_boilerplate(node: Template, replies: bool) -> bool:
+    """Whether an element is not shown or no part of the article.
+
+    A name or a form says nothing if the element holds most of the page: it then stands around the article, as in
+    ``<body class="has-sidebar">``.  Replies can be most of a page too, so with ``replies`` they need a headline as well.
+    """
+    tag, *names = node.kind.split(" ")
+    if tag in BOILERPLATE_TAGS or UNSEEN in names:
+        return True
+    words = {w for n in names for w in (n, *re.split(r"[-_:]+", n))}
+    if tag != "form" and "hidden" not in names and not words & BOILERPLATE_NAMES:
+        return False
+    return node.main <= 0 or (replies and bool(words & REPLIES) and tag not in ("body", "main", "article") and not _has_headline(node))
 
 
 def article_slots(template: Template) -> list[str]:
@@ -221,14 +259,17 @@ def article_slots(template: Template) -> list[str]:
     """
     slots: list[tuple[tuple[str, ...], int, int]] = []
 
-    def walk(node: Template, path: tuple[str, ...]) -> None:
+    def walk(node: Template, path: tuple[str, ...], replies: bool) -> None:
         if node.text:
             slots.append((path, node.text, node.linked))
         for part in node.parts:
-            if not _is_boilerplate(part.kind):
-                walk(part, (*path, part.kind))
+            if not _is_boilerplate(part, replies):
+                walk(part, (*path, part.kind), replies)
 
-    walk(template, ())
+    walk(template, (), True)
+    if all(text == linked for _, text, linked in slots):  # what is named as replies is all there is
+        slots.clear()
+        walk(template, (), False)
     inside = [s for s in slots if any(map(ARTICLE.search, s[0]))]
     if not inside:
         plain = [s for s in slots if 2 * s[2] <= s[1]]

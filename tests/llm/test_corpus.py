@@ -213,6 +213,28 @@ def test_tags_end_where_browsers_end_them(tag):
         assert "".join(texts) == "OneTwo" + "".join(re.findall(r">([^<]+)", after))
 
 
+def test_one_word_on_an_element_does_not_hide_the_article():
+    # Invented pages.
+    long, thread = "<h1>Head</h1><p>A text that is most of its page.</p>", "<p>A reply that is longer than all of the text above it, by far.</p>"
+    text = "Head\n\nA text that is most of its page."
+
+    def alone(html):
+        return page_text.main_text(html, set())
+
+    for tag in ('body class="has-sidebar"', 'article class="comments-open"', "form id=all", 'div style="overflow:hidden"', 'div title="The hidden valley"',
+                'div class="widget" data-x="display:none"', "div class=comments", "div aria-hidden=true"):
+        assert alone(f"<nav>Menu</nav><{tag}>{long}<div class=sidebar>Aside</div></{tag.split()[0]}><footer>End</footer>") == text, tag
+    assert alone("<div class=comments><p>Only this</p></div><footer>End</footer>") == "Only this"
+    for tag in ("div hidden", 'div style="color:red; display: none"', "div style=visibility:hidden", "div id=comments", "div class=comment-list"):
+        assert alone(f"<div>{long}</div><{tag}>{thread}</div>") == text, tag
+    # Of one host's pages only a few have the name, and other text of theirs is in the article's slots.
+    pages = [f"<main><p>By A. Writer</p><article class={name}>{long}</article></main>" for name in ("open", "open", "open", "comments-open")]
+    host = page_text.page_template(list(page_text.blocks(pages[0])))
+    for page in pages[1:]:
+        page_text.merge(host, page_text.Template.unpacked(page_text.page_template(list(page_text.blocks(page))).packed()))
+    assert page_text.main_text(pages[-1], set(page_text.article_slots(host))) == "By A. Writer\n\n" + text
+
+
 def test_quality_learns_from_few_labels(spark, odd, nothing):
     draw = np.random.default_rng(5)
     rows = []
