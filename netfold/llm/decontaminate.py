@@ -30,6 +30,7 @@ def _item_shingles(items: DataFrame, window: int, k: int) -> DataFrame:
     """Every shingle of every window, with the item's words around it.
 
     ``around`` holds all words that share a window with the shingle, ``lead`` of them before it.
+    ``digest`` tells items apart that share an id or have none.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -42,14 +43,14 @@ def _item_shingles(items: DataFrame, window: int, k: int) -> DataFrame:
                 around = [b" ".join(_word_list(w, int(o + a), int(o + b)))
                           for o, a, b in zip(w.offsets[item], first, last)]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("item_id").take(pa.array(item)), pa.array(codes.view(np.int64)), pa.array(at),
+                    [part.column("item_id").take(pa.array(item)), part.column("digest").take(pa.array(item)), pa.array(codes.view(np.int64)), pa.array(at),
                      pa.array(at - first), pa.array(np.minimum(count, window)), pa.array(np.minimum(count, k)),
                      pa.array(np.maximum(count - window, 0)), pa.array(around, pa.binary())],
-                    ["item_id", "shingle", "at", "lead", "window", "size", "last_window", "around"])
+                    ["item_id", "digest", "shingle", "at", "lead", "window", "size", "last_window", "around"])
 
     kind = items.schema["item_id"].dataType.simpleString()
-    return items.mapInArrow(run, f"item_id {kind}, shingle long, at long, lead long, window long, size long, "
-                                 "last_window long, around binary")
+    return items.withColumn("digest", F.md5("text")).mapInArrow(
+        run, f"item_id {kind}, digest string, shingle long, at long, lead long, window long, size long, last_window long, around binary")
 
 
 def _anchors(items: DataFrame, window: int, k: int) -> DataFrame:
@@ -58,9 +59,9 @@ def _anchors(items: DataFrame, window: int, k: int) -> DataFrame:
     counts = every.groupBy("shingle").count()
     spread = every.join(counts, "shingle").withColumn(
         "start", F.explode(F.sequence(F.greatest(F.lit(0), F.col("at") - (window - k)), F.least("at", "last_window"))))
-    rarest = spread.groupBy("item_id", "start").agg(F.min(F.struct("count", "shingle")).alias("low"))
+    rarest = spread.groupBy("item_id", "digest", "start").agg(F.min(F.struct("count", "shingle")).alias("low"))
     used = rarest.select(F.col("low.shingle").alias("shingle")).distinct()
-    return every.join(used, "shingle", "left_semi").drop("last_window").distinct()
+    return every.join(used, "shingle", "left_semi").drop("digest", "last_window").distinct()
 
 
 def _document_shingles(docs: DataFrame, sizes: list[int]) -> DataFrame:

@@ -99,6 +99,14 @@ def test_benchmark_passages_word_by_word(spark, odd, nothing):
     assert decontaminate.find_passages(nothing, items).count() == 0
 
 
+def test_benchmark_items_may_share_an_id(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(20)) for name in "abcdef"]
+    items = spark.createDataFrame([(0 if i < 3 else None, t) for i, t in enumerate(texts)], "item_id long, text string")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: (r.n_hit, r["items"]) for r in decontaminate.find_passages(docs, items).collect()}
+    assert got == {i: (20, [0 if i < 3 else None]) for i in range(6)}
+
+
 @pytest.mark.skipif(not TOKENIZERS, reason="needs TOKENIZER_DIR")
 def test_packing_keeps_every_token_once(odd, nothing):
     from tokenizers import Tokenizer
