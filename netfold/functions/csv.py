@@ -68,13 +68,18 @@ def unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.concat(inner, tail)).otherwise(field)
 
 
+def raw_fields(text: Column | str) -> Column:
+    """All fields of a text that starts outside quotes, as they are written; the last may be left open."""
+    return F.regexp_extract_all(F.concat(F.lit(","), _col(text)), F.lit(_FIELD), F.lit(1))
+
+
 def split_record(record: Column | str) -> Column:
     """All fields of a complete record, unquoted, as ARRAY<STRING>.
 
     Records without a quote take the fast path of a plain split.
     """
     r = _col(record)
-    quoted = F.transform(F.regexp_extract_all(F.concat(F.lit(","), r), F.lit(_FIELD), F.lit(1)), unquote)
+    quoted = F.transform(raw_fields(r), unquote)
     return F.when(F.instr(r, '"') == 0, F.split(r, ",", -1)).otherwise(quoted)
 
 

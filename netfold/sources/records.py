@@ -19,7 +19,8 @@ rows of numbers are hash-partitioned by ``(file_id, chunk)``, where a chunk is a
 run of ``2**chunk_bits`` consecutive line numbers.  Windows inside each chunk
 compute the state for both possible start states, and a small table with one row
 per chunk composes the chunks in order.  What remains are the lines of records
-that span several; only their text is shuffled.
+that span several; only their text is shuffled.  Jobs that need the Source IP
+field alone put together only its own lines, however long the record is.
 
 Repeated lines are removed last (:func:`once`), on the few columns a job keeps.
 Small intermediate tables go to ``spark.checkpoint.dir``.
@@ -141,11 +142,46 @@ class LogScan:
     @cached_property
     def _glued(self) -> DataFrame:
         """Records that span several lines: file_id, line_no (the first) and record."""
-        return (self._live(spans=True).select("file_id", "line_no", "line").join(self._spanning, ["file_id", "line_no"])
+        return self._glue(self._spanning)
+
+    def _glue(self, spanning: DataFrame) -> DataFrame:
+        return (self._live(spans=True).select("file_id", "line_no", "line").join(spanning, ["file_id", "line_no"])
                 .groupBy("file_id", F.col("record_line").alias("line_no"))
                 .agg(F.array_sort(F.collect_set(F.struct("line_no", "line"))).alias("parts"))
                 .select("file_id", "line_no", F.array_join(F.col("parts.line"), "\n").alias("record")))
 
+    @cached_property
+    def _long_source_ips(self) -> DataFrame:
+        """The Source IP field of data records that span several lines: file_id, line_no (the first) and source_ip.
+
+        A quoted field that never closes makes the rest of its file one record.  So the lines stay apart: their
+        separators are counted, as numbers, and only the lines that hold a piece of this field are put together.
+        """
+        heads = self.usable.select("file_id", "header_line", "source_ip_position")
+        inside = F.col("line_no") > F.col("record_line")  # a line that continues a record starts in a quoted field
+        raw = csv.raw_fields(F.concat(F.when(inside, '"').otherwise(""), "line"))
+        text = self._live(spans=True).select("file_id", "line_no", "line")
+        part = ["file_id", "record_line", "chunk"]
+        lines = (text.join(self._spanning, ["file_id", "line_no"]).join(heads, "file_id").where("record_line > header_line")
+                 .select(*part[:2], F.shiftright("line_no", self.chunk_bits).alias("chunk"), "line_no", "source_ip_position",
+                         (F.size(raw) - 1).cast("long").alias("commas"))
+                 .dropDuplicates([*part, "line_no"]))
+        earlier = (Window.unboundedPreceding, -1)
+        before = F.sum("commas").over(Window.partitionBy(*part).orderBy("line_no").rowsBetween(*earlier))
+        lines = stored(lines.withColumn("before", F.coalesce(before, F.lit(0))))
+        carry = F.sum("commas").over(Window.partitionBy(*part[:2]).orderBy("chunk").rowsBetween(*earlier))
+        chunks = lines.groupBy(*part).agg(F.sum("commas").alias("commas")).select(*part, F.coalesce(carry, F.lit(0)).alias("carry"))
+        place = F.col("source_ip_position") - F.col("before") - F.col("carry")
+        holding = (lines.join(chunks, part).withColumn("place", place.cast("int")).where("place between 1 and commas + 1")
+                   .select("file_id", "line_no", "record_line", "place"))
+        piece = F.element_at(raw, F.col("place"))
+        # A continued line's first piece begins with the quote put before it, which is not in the file.
+        piece = F.when(inside & (F.col("place") == 1), F.substring(piece, 2, 2**31 - 1)).otherwise(piece)
+        return (text.join(holding, ["file_id", "line_no"])
+                .groupBy("file_id", F.col("record_line").alias("line_no"))
+                .agg(F.array_sort(F.collect_set(F.struct("line_no", piece.alias("piece")))).alias("pieces"))
+                .select("file_id", "line_no", csv.unquote(F.array_join("pieces.piece", "\n")).alias("source_ip")))
+
     @cached_property
     def _own_lines(self) -> DataFrame:
         """Lines that are not part of a longer record, blank ones included."""
@@ -153,14 +189,17 @@ class LogScan:
         apart = self._live(spans=True).select(*columns).join(self._spanning, ["file_id", "line_no"], "left_anti")
         return self._live(spans=False).select(*columns).unionByName(apart)
 
+    @property
+    def _own_records(self) -> DataFrame:
+        return self._own_lines.where(F.col("line") != "").withColumnRenamed("line", "record")
+
     @cached_property
     def records(self) -> DataFrame:
         """The CSV records: file_id, line_no (its first line), record (text, LF between lines).
 
         A record delivered twice is there twice; see :func:`once`.
         """
-        own = self._own_lines.where(F.col("line") != "").withColumnRenamed("line", "record")
-        return own.unionByName(self._glued)
+        return self._own_records.unionByName(self._glued)
 
     @cached_property
     def blank_lines(self) -> DataFrame:
@@ -171,7 +210,8 @@ class LogScan:
     def headers(self) -> DataFrame:
         """One row per file with a record: header_line, header_text, header (fields) and the Source IP position."""
         first = self._live().where(F.col("line_no") == F.col("header_line")).select("file_id", "header_line", "line").distinct()
-        longer = self._glued.select("file_id", F.col("line_no").alias("header_line"), "record")
+        top = self._facts.select("file_id", F.col("header_line").alias("record_line"))
+        longer = self._glue(self._spanning.join(top, ["file_id", "record_line"], "left_semi")).select("file_id", F.col("line_no").alias("header_line"), "record")
         text = F.coalesce("record", "line")
         heads = first.join(longer, ["file_id", "header_line"], "left").select("file_id", "header_line", text.alias("header_text"))
         heads = heads.withColumn("header", csv.split_record("header_text"))
@@ -190,9 +230,12 @@ class LogScan:
         Columns: file_id, line_no, record, fields, header, source_ip_position,
         plus the per-file columns of ``files``.  As in :attr:`records`, some may be there twice.
         """
+        return self._with_fields(self.records)
+
+    def _with_fields(self, records: DataFrame) -> DataFrame:
         heads = self.usable.select("file_id", "header_line", "header", "source_ip_position")
         heads = heads.join(self.files, "file_id")
-        recs = self.records.join(heads, "file_id")
+        recs = records.join(heads, "file_id")
         return recs.where(F.col("line_no") > F.col("header_line")).withColumn(
             "fields", csv.split_record("record"))
 
@@ -204,6 +247,8 @@ class LogScan:
         """
         extra = [c for c in self.files.columns if c != "file_id"]
         ip = csv.field_at("fields", "source_ip_position")
-        rows = self.data_records.select("file_id", "line_no", ip.alias("source_ip"), *extra).where(
+        rows = self._with_fields(self._own_records).select("file_id", "line_no", ip.alias("source_ip"), *extra).where(
             F.col("source_ip").isNotNull())
+        longer = self._long_source_ips.join(self.files, "file_id").select("file_id", "line_no", "source_ip", *extra)
+        rows = rows.unionByName(longer)
         return stored(once(rows))  # most jobs read these narrow rows several times

@@ -1,5 +1,7 @@
 """The log reader against the plain-Python reading rules, on made-up and sample shares."""
 
+import random
+
 import brute
 import pytest
 import share_fixture
@@ -44,3 +46,26 @@ def test_sample_shares(spark, data_dir, folder):
 
 def test_small_chunks_on_sample(spark, data_dir):
     _compare(sh.load_share(spark, f"{data_dir}/sf0.001"), 2)
+
+
+class _LinesApart(LogScan):
+    @property
+    def _glued(self):
+        raise AssertionError("puts whole records together")
+
+
+def test_fields_that_never_close(spark):
+    # Made-up files of random text with many quotes; most have a quoted field that never closes.
+    draw = random.Random(4)
+    lines = []
+    for file_id in range(120):
+        lines.append((file_id, 1, ("a,Source IP,b", "Source IP,a", '"x')[file_id % 3]))
+        if file_id % 3 == 2:
+            lines.append((file_id, 2, 'y",b,Source IP'))
+        lines += [(file_id, n, "".join(draw.choices('",1', (3, 3, 4), k=draw.randrange(9)))) for n in range(3, 15)]
+    lines += lines[::7]
+    files = {i: "env" for i in range(120)}
+    scan = _LinesApart(spark.createDataFrame(lines, "file_id long, line_no long, text string"),
+                       spark.createDataFrame(list(files.items()), "file_id long, environment string"), chunk_bits=2)
+    got = [tuple(r) for r in scan.source_rows.select("file_id", "line_no", "source_ip", "environment").collect()]
+    assert sorted(got) == sorted(brute.scan_files(files, lines)[1])
