@@ -90,6 +90,12 @@ def field_at(fields: Column | str, position: Column | str) -> Column:
     return F.when(p <= F.size(f), F.element_at(f, p.cast("int")))
 
 
+def record_field(record: Column | str, position: Column | str) -> Column:
+    """One field of a complete record, at a 1-based position; null when it has fewer.  The others stay as they are written."""
+    r, p = _col(record), _col(position).cast("int")
+    return F.when(F.instr(r, '"') == 0, F.try_element_at(F.split(r, ",", -1), p)).otherwise(unquote(F.try_element_at(raw_fields(r), p)))
+
+
 def csv_field(value: Column | str) -> Column:
     """Text of one value as written to a CSV file.
 

@@ -3,8 +3,8 @@
 ``combine_logs`` reads every present, usable input log, keeps valid addresses,
 removes duplicate pairs and publishes them in numeric address order.  The plan
 is one lazy DataFrame: scan, filter, two-phase distinct (partial aggregation
-before the shuffle), then a range-partitioned sort; only the final file write
-runs in a single task.
+before the shuffle), then a range-partitioned sort, whose parts are written in
+parallel and joined to one file.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netfold.functions import ipv4
@@ -21,7 +21,9 @@ from netfold.operators.analytics import first_arrivals
 from netfold.operators.ordering import with_address_positions
 from netfold.sinks import publish
 from netfold.sinks.publish import RESULT_HEADER
+from netfold.session import stored
 from netfold.sources import share as sh
+from netfold.sources.folder import SPLIT_BYTES, folder_share
 from netfold.sources.logs import ShareLogs
 
 RESULT_NAME = "Combined.csv"
@@ -79,6 +81,19 @@ def run_combine(logs: ShareLogs, output_dir: str, input_dir: str | None = None,
     return publish.publish_lines(lines(logs), output_dir, RESULT_NAME)
 
 
+def combine_folder(spark: SparkSession, input_dir: str, output_dir: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """The whole job on a real folder: read every log below ``input_dir`` and publish ``Combined.csv`` in ``output_dir``.
+
+    Both may be the same folder.  Files that can't be read are passed over.  Returns the published
+    rows, as :func:`combined`.  Folders are checked as in :func:`run_combine`.
+    """
+    publish.require_folders(spark, output_dir, input_dir)
+    logs = ShareLogs(folder_share(spark, input_dir, split_bytes), root="")
+    result = stored(combined(logs))
+    publish.publish_lines(result_lines(logs, result), output_dir, RESULT_NAME)
+    return result
+
+
 def per_collector_combined(logs: ShareLogs) -> DataFrame:
     """The combined result computed separately for each collector folder."""
     rows = logs.valid_rows.select("file_id", "source_ip", "environment").join(

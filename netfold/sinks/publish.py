@@ -2,9 +2,9 @@
 
 The published result lives in an output folder that may also be an input
 folder, so nothing but the result file itself is ever replaced: Spark writes
-into a fresh ``_``-prefixed staging folder inside the output folder (scans skip
-``_`` names), the single part file is renamed to a hidden temporary name and
-then renamed over the old result with ``OVERWRITE`` semantics, which is atomic
+into a fresh ``_``-prefixed staging folder inside the output folder, the parts are
+joined to one file, which gets a hidden temporary name and
+is then renamed over the old result with ``OVERWRITE`` semantics, which is atomic
 on HDFS and local file systems.  The staging folder, made by this run, is
 removed afterwards; nothing else is ever deleted.
 """
@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import UnsupportedOperationException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,37 +70,72 @@ def require_folders(spark: SparkSession, output_dir: str, input_dir: str | None
         raise InputFolderMissing(input_dir)
 
 
+def _joined(spark: SparkSession, fs, parts: list):
+    """One file with the bytes of all ``parts`` (never empty), in their order.
+
+    File systems that can join files do so without moving data; elsewhere the parts are
+    copied into a new file, a few bytes at a time.
+    """
+    jvm, gateway, conf = spark.sparkContext._jvm, spark.sparkContext._gateway, spark.sparkContext._jsc.hadoopConfiguration()
+    if len(parts) == 1:
+        return parts[0]
+    first, *rest = parts
+    try:
+        others = gateway.new_array(jvm.org.apache.hadoop.fs.Path, len(rest))
+        for i, part in enumerate(rest):
+            others[i] = part
+        fs.concat(first, others)
+        return first
+    except UnsupportedOperationException:
+        pass
+    whole = jvm.org.apache.hadoop.fs.Path(first.getParent(), "joined")
+    out = fs.create(whole)
+    try:
+        for part in parts:
+            piece = fs.open(part)
+            try:
+                jvm.org.apache.hadoop.io.IOUtils.copyBytes(piece, out, conf, False)
+            finally:
+                piece.close()
+    finally:
+        out.close()
+    return whole
+
+
 def publish_lines(lines: DataFrame, output_dir: str, name: str = "Combined.csv") -> bool:
     """Write ``lines`` (line_no, text) as ``output_dir/name``, replacing the old file in one step.
 
-    With no lines an old file becomes an empty one, so no outdated result stays, and
-    a missing one stays missing.  Returns whether a result was published.  Only ``name`` and the staging items made
-    here are touched; every other file in the folder stays as it is.
+    Range partitions are sorted and written in parallel, then joined to one file.  With no lines
+    an old file becomes an empty one, so no outdated result stays, and a missing one stays missing.
+    Returns whether a result was published.  Only ``name`` and the staging items made here are
+    touched; every other file in the folder stays as it is.
     """
     spark = lines.sparkSession
     require_folders(spark, output_dir)
     out, fs, jvm = _fs(spark, f"{output_dir.rstrip('/')}/{name}")
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
     token = uuid.uuid4().hex
     staging, _, _ = _fs(spark, f"{output_dir.rstrip('/')}/_publish-{token}")
-    # One file needs one writer, which also sorts: merging partitions promises no order.
-    ordered = lines.repartition(1).sortWithinPartitions("line_no")
+    ordered = lines.repartitionByRange("line_no").sortWithinPartitions("line_no")
     ordered.select("text").write.option("lineSep", "\n").text(staging.toString())
     try:
-        parts = [s.getPath() for s in fs.listStatus(staging) if s.getPath().getName().startswith("part-")]
-        size = sum(fs.getFileStatus(p).getLen() for p in parts)
-        if size == 0 and not fs.exists(out):
+        parts = {s.getPath().getName(): s for s in fs.listStatus(staging) if s.getPath().getName().startswith("part-")}
+        # Part files are numbered by partition, so in the order of the lines.
+        found = [parts[n].getPath() for n in sorted(parts, key=lambda n: int(n.split("-")[1])) if parts[n].getLen()]
+        if not found and not fs.exists(out):
             return False
-        if len(parts) != 1:
-            raise RuntimeError(f"expected one part file in {staging}, found {len(parts)}")
+        if found:
+            whole = _joined(spark, fs, found)
+        else:
+            whole = jvm.org.apache.hadoop.fs.Path(staging, "empty")
+            fs.create(whole).close()
         tmp = jvm.org.apache.hadoop.fs.Path(f"{output_dir.rstrip('/')}/.{name}.{token}.tmp")
-        if not fs.rename(parts[0], tmp):
-            raise RuntimeError(f"could not rename {parts[0]} to {tmp}")
-        fc = jvm.org.apache.hadoop.fs.FileContext.getFileContext(out.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
-        overwrite = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
-        opts = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
-        opts[0] = overwrite
-        fc.rename(tmp, out, opts)
-        return size > 0
+        if not fs.rename(whole, tmp):
+            raise RuntimeError(f"could not rename {whole} to {tmp}")
+        overwrite = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+        overwrite[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+        jvm.org.apache.hadoop.fs.FileContext.getFileContext(out.toUri(), conf).rename(tmp, out, overwrite)
+        return bool(found)
     finally:
         fs.delete(staging, True)
 

@@ -34,7 +34,7 @@ class ShareLogs:
     @cached_property
     def scan(self) -> LogScan:
         cols = ["file_id", "environment", *[c for c in self.carry if c != "environment"]]
-        return LogScan(self.share.lines, self.files.select(*cols))
+        return LogScan(self.share.lines, self.files.select(*cols), read=self.share.read)
 
     @cached_property
     def rows(self) -> DataFrame:

@@ -28,6 +28,7 @@ Small intermediate tables go to ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -56,22 +57,26 @@ class LogScan:
 
     ``lines`` must have ``file_id``, ``line_no`` and ``text``; ``files`` has one
     row per file to read with ``file_id`` and any per-file columns (such as
-    ``environment``).  Only lines of those files are read.
+    ``environment``).  Only lines of those files are read.  ``read`` may replace
+    ``lines`` where files can be read apart (see :class:`netfold.sources.share.Share`).
     """
 
     lines: DataFrame
     files: DataFrame
     chunk_bits: int = DEFAULT_CHUNK_BITS
+    read: Callable[[DataFrame], DataFrame] | None = None
 
     # ------------------------------------------------------------------ lines
-    @property
-    def _stripped(self) -> DataFrame:
-        return self.lines.select("file_id", "line_no", csv.strip_line("text", "line_no").alias("line"))
+    def _stripped(self, files: DataFrame) -> DataFrame:
+        """Lines of ``files``; of more files where all lines are in one table."""
+        lines = self.read(files) if self.read else self.lines
+        return lines.select("file_id", "line_no", csv.strip_line("text", "line_no").alias("line"))
 
     @cached_property
     def _facts(self) -> DataFrame:
         """Per file with lines: ``header_line`` (the first with text), ``bad_line`` (the first undecodable one) and ``spans``."""
-        lines = self._stripped.join(self.files.select("file_id"), "file_id", "left_semi")
+        files = self.files.select("file_id")
+        lines = self._stripped(files).join(files, "file_id", "left_semi")
         return stored(lines.groupBy("file_id").agg(
             F.min(F.when(F.col("line") != "", F.col("line_no"))).alias("header_line"),
             F.min(F.when(F.col("line").isNull(), F.col("line_no"))).alias("bad_line"),
@@ -79,8 +84,10 @@ class LogScan:
 
     def _live(self, spans: bool | None = None) -> DataFrame:
         """Lines before the first undecodable one: of all files, or of those with or without an open quoted field."""
-        facts = self._facts if spans is None else self._facts.where(F.col("spans") == spans)
-        lines = self._stripped.join(facts, "file_id")
+        return self._before_damage(self._facts if spans is None else self._facts.where(F.col("spans") == spans), "file_id")
+
+    def _before_damage(self, facts: DataFrame, *read_by: str) -> DataFrame:
+        lines = self._stripped(facts.select(*read_by)).join(facts, "file_id")
         return lines.where(F.col("line").isNotNull() & (F.col("bad_line").isNull() | (F.col("line_no") < F.col("bad_line"))))
 
     @cached_property
@@ -209,7 +216,9 @@ class LogScan:
     @cached_property
     def headers(self) -> DataFrame:
         """One row per file with a record: header_line, header_text, header (fields) and the Source IP position."""
-        first = self._live().where(F.col("line_no") == F.col("header_line")).select("file_id", "header_line", "line").distinct()
+        tops = self._facts.where("header_line is not null").withColumn("last_line", F.col("header_line"))
+        first = self._before_damage(tops, "file_id", "last_line").where(F.col("line_no") == F.col("header_line"))
+        first = first.select("file_id", "header_line", "line").distinct()
         top = self._facts.select("file_id", F.col("header_line").alias("record_line"))
         longer = self._glue(self._spanning.join(top, ["file_id", "record_line"], "left_semi")).select("file_id", F.col("line_no").alias("header_line"), "record")
         text = F.coalesce("record", "line")
@@ -246,9 +255,10 @@ class LogScan:
         Columns: file_id, line_no, source_ip, plus the per-file columns of ``files``.
         """
         extra = [c for c in self.files.columns if c != "file_id"]
-        ip = csv.field_at("fields", "source_ip_position")
-        rows = self._with_fields(self._own_records).select("file_id", "line_no", ip.alias("source_ip"), *extra).where(
-            F.col("source_ip").isNotNull())
-        longer = self._long_source_ips.join(self.files, "file_id").select("file_id", "line_no", "source_ip", *extra)
-        rows = rows.unionByName(longer)
+        # Stored, so that Spark knows how small it is and need not shuffle the text to join it.
+        heads = stored(self.usable.select("file_id", "header_line", "source_ip_position").join(self.files, "file_id"))
+        rows = self._own_records.join(heads, "file_id").where("line_no > header_line")
+        rows = rows.select("file_id", "line_no", csv.record_field("record", "source_ip_position").alias("source_ip"), *extra)
+        longer = self._long_source_ips.join(heads, "file_id").select("file_id", "line_no", "source_ip", *extra)
+        rows = rows.where(F.col("source_ip").isNotNull()).unionByName(longer)
         return stored(once(rows))  # most jobs read these narrow rows several times

@@ -10,6 +10,7 @@ and selects the file sets the jobs work on.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,11 +31,16 @@ REQUEST_COLUMNS = ("run_id", "requested_at", "host", "settings")
 
 @dataclass(frozen=True)
 class Share:
-    """The three tables of one scanned share."""
+    """The three tables of one scanned share.
+
+    ``read`` may give the lines of some files (``file_id``, and ``last_line`` where only the
+    beginning is wanted) without reading the others.
+    """
 
     entries: DataFrame
     lines: DataFrame
-    requests: DataFrame
+    requests: DataFrame | None
+    read: Callable[[DataFrame], DataFrame] | None = None
 
     @property
     def spark(self) -> SparkSession:
