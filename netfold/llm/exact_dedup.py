@@ -52,13 +52,14 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 def distinct_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: str = "smallest") -> DataFrame:
     """One whole row per distinct text (null counts as empty), with the columns of ``docs``.
 
-    Of equal texts the row with the smallest or largest id stays; among repeated
-    ids, one row by its other values.
+    Of equal texts the row with the smallest or largest id stays; of repeated rows with
+    that id and text, any one.  An id may come with several texts.
     """
-    marks = mark_copies(docs, id_col, text_col, keep)
-    kept = marks.where("kept").select(F.col(id_col).alias("kept_id")).distinct()
-    rows = docs.join(kept, docs[id_col].eqNullSafe(kept["kept_id"]), "left_semi")
-    return rows.dropDuplicates([id_col, text_col])
+    kept = mark_copies(docs, id_col, text_col, keep).where("kept").select(F.col(id_col).alias("kept_id"), "text_sha256").distinct()
+    digest = "kept text's digest"  # no column of a table is likely to have this name
+    rows = docs.withColumn(digest, F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256))
+    same = F.col(id_col).eqNullSafe(F.col("kept_id")) & (F.col(digest) == kept["text_sha256"])
+    return rows.join(kept, same, "left_semi").dropDuplicates([id_col, digest]).drop(digest)
 
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:

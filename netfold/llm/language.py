@@ -67,6 +67,7 @@ class Model:
 
     def __init__(self, languages: list[str], counts: np.ndarray, scripts: np.ndarray):
         self.languages = languages
+        self.usual = int(counts.sum(1).argmax()) if languages else 0  # the language of most letters
         smooth = counts + 0.5
         self.logs = np.log(smooth / smooth.sum(1, keepdims=True)).T.astype(np.float32)  # buckets x languages
         self.allowed = (scripts >= SCRIPT_SHARE * scripts.sum(1, keepdims=True)).T & (scripts.T > 0)
@@ -179,16 +180,17 @@ def identify(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: st
             at = np.flatnonzero(change)
             for i, lang, n in zip(text[at], labels[at], np.diff(np.append(at, len(labels)))):
                 runs[i].append({"lang": languages[lang], "words": int(n)})
-        texts = part.column("text")
-        for i in np.flatnonzero(pick == n_lang):  # letters that the script table takes for symbols
-            if n_lang and any(map(str.isalpha, texts[int(i)].as_py() or "")):
-                pick[i] = 0
+        lettered = np.asarray(part.column("lettered"))
+        pick[lettered & (pick == n_lang)] = model.usual  # letters that the script table takes for symbols
+        pick[~lettered], share[~lettered] = n_lang, 0
         return pa.RecordBatch.from_arrays(
             [part.column("doc_id"), pa.array(languages[pick], pa.string()), pa.array(share), pa.array(runs, run_type)],
             ["doc_id", "lang_pred", "score", "spans"])
 
     run_type = pa.list_(pa.struct([("lang", pa.string()), ("words", pa.int64())]))
-    return docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(
+    text = F.col(text_col)
+    lettered = F.coalesce(text.rlike(r"\p{L}"), F.lit(False))  # punctuation and digits have scripts too, but no language
+    return docs.select(F.col(id_col).alias("doc_id"), text.alias("text"), lettered.alias("lettered")).mapInArrow(
         run, f"doc_id {kind}, lang_pred string, score double, spans array<struct<lang:string,words:long>>")
 
 

@@ -47,22 +47,33 @@ def byte_bpe(folder: str):
     return tiktoken.Encoding("byte_bpe_50k", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
-@lru_cache(maxsize=1)
-def _patient(folder: str):
+@lru_cache(maxsize=2)
+def _patient(folder: str, controls: bool):
     """The same tokenizer from its description, slower but without a limit on white space."""
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+    tokenizer.encode_special_tokens = not controls
     return tokenizer
 
 
-def token_ids(text: str, folder: str) -> np.ndarray:
-    """The ids of a text, whatever it holds."""
-    try:
-        return byte_bpe(folder).encode_to_numpy(text)
-    except ValueError:  # the split pattern gives up on very long runs of white space
-        return np.array(_patient(folder).encode(text, add_special_tokens=False).ids, np.uint32)
+@lru_cache(maxsize=1)
+def control_strings(folder: str) -> tuple[str, ...]:
+    """Strings that stand for control ids, such as the end of a text."""
+    return tuple(t.content for t in _patient(folder, True).get_added_tokens_decoder().values())
+
+
+def token_ids(text: str, folder: str, controls: bool = False) -> np.ndarray:
+    """The ids of a text, whatever it holds.
+
+    Control strings in it are ordinary text; with ``controls`` they become control ids.
+    """
+    if not (controls and any(c in text for c in control_strings(folder))):
+        try:
+            return byte_bpe(folder).encode_to_numpy(text)
+        except ValueError:  # the split pattern gives up on very long runs of white space
+            pass
+    return np.array(_patient(folder, controls).encode(text, add_special_tokens=False).ids, np.uint32)
 
 
 def pack_lengths(lengths: list[int], window: int = 1024) -> list[list[tuple[int, int, int]]]:
@@ -131,7 +142,7 @@ def _powers_of_two(pieces: list[tuple[int, int, int]]) -> Iterator[list[tuple[in
 
 
 def pack(docs: DataFrame, tokenizer_dir: str, id_col: str = "doc_id", text_col: str = "text",
-         window: int = 1024, step_tokens: int = STEP_TOKENS) -> DataFrame:
+         window: int = 1024, step_tokens: int = STEP_TOKENS, controls: bool = False) -> DataFrame:
     """Tokenize all documents and pack them into sequences of at most ``window`` ids.
 
     A document is its token ids and an end id; a null or empty text is the end id
@@ -139,7 +150,7 @@ def pack(docs: DataFrame, tokenizer_dir: str, id_col: str = "doc_id", text_col:
     before it), ``length``, ``ids`` (little-endian 32-bit), ``doc_tokens``,
     ``sequence_id``, ``offset`` (in the sequence) and ``step`` (sequences of one
     training step, which hold ``step_tokens`` ids together).  Each id is in exactly one piece.
-    Repeated rows are packed as often as they occur.
+    Repeated rows are packed as often as they occur.  For ``controls`` see :func:`token_ids`.
     """
     kind = docs.schema[id_col].dataType
 
@@ -171,7 +182,7 @@ def pack(docs: DataFrame, tokenizer_dir: str, id_col: str = "doc_id", text_col:
             types = [batch.schema.field("doc_id").type, pa.int64(), pa.int64(), pa.binary(), *[pa.int64()] * 4]
             for part in slices(batch, "text"):
                 for key, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist()):
-                    ids = np.append(token_ids(text or "", tokenizer_dir), END_OF_TEXT).astype("<u4")
+                    ids = np.append(token_ids(text or "", tokenizer_dir, controls), END_OF_TEXT).astype("<u4")
                     keys.append(key)
                     tokens.append(ids)
                     waiting += len(ids)
@@ -187,7 +198,7 @@ def pack(docs: DataFrame, tokenizer_dir: str, id_col: str = "doc_id", text_col:
 
 
 def packed_documents(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack all documents; each piece with the CRC-32 of its ids instead of the ids."""
-    pieces = pack(table(spark, folder, "documents"), tokenizer_dir or os.environ["TOKENIZER_DIR"])
+    """Pack all documents, with control strings as control ids; each piece has the CRC-32 of its ids instead of the ids."""
+    pieces = pack(table(spark, folder, "documents"), tokenizer_dir or os.environ["TOKENIZER_DIR"], controls=True)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset", "step")

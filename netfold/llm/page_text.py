@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -35,8 +36,14 @@ HIDDEN = set("script style noscript template iframe textarea title svg math obje
 #: An element that ends an open one of these kinds, up to the nearest container.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
           "option": {"option"}}
+ITEMS = set("li dt dd td th".split())
 CONTAINERS = set("ul ol dl table tbody thead select article section div body main".split())
 
+#: Elements told apart around a text: of more, the outermost and innermost ones.  Deeper pages lose no text.
+DEPTH = 60
+#: A host whose template would have more elements has no common structure; its pages are judged one by one.
+MAX_ELEMENTS = 1_000
+
 #: Elements and names (of a class, id or role) that mark what is not the article.
 BOILERPLATE_TAGS = set("nav header footer aside button select menu dialog head fieldset".split())
 BOILERPLATE_NAMES = set(
@@ -71,6 +78,7 @@ def _signature(tag: str, attributes: str) -> str:
 def blocks(html: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
     """Blocks of text in page order: the elements around each, its text and how much of it is links."""
     stack: list[tuple[str, str]] = []
+    opened: Counter[str] = Counter()  # the tags in the stack
     text: list[str] = []
     linked, in_link, at = 0, False, 0
 
@@ -78,10 +86,15 @@ def blocks(html: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
         nonlocal linked
         line = " ".join("".join(text).split())
         if line:
-            yield tuple(s for _, s in stack), line, min(linked, len(line))
+            near = stack if len(stack) <= DEPTH else stack[:DEPTH // 2] + stack[-DEPTH // 2:]
+            yield tuple(s for _, s in near), line, min(linked, len(line))
         text.clear()
         linked = 0
 
+    def close(depth: int) -> None:
+        opened.subtract(tag for tag, _ in stack[depth:])
+        del stack[depth:]
+
     def add(part: str) -> None:
         nonlocal linked
         if part:
@@ -106,19 +119,20 @@ def blocks(html: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
         else:
             yield from flush()
             if m[1]:
-                depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
-                if depth is not None:
-                    del stack[depth:]
+                if opened[tag] > 0:
+                    close(next(i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag))
                 continue
             if stack and stack[-1][0] == "p":  # a paragraph ends where another block begins
-                stack.pop()
-            for i in range(len(stack) - 1, -1, -1):
-                if stack[i][0] in CLOSES.get(tag, ()):
-                    del stack[i:]
-                elif stack[i][0] in CONTAINERS:
-                    break
+                close(len(stack) - 1)
+            if any(opened[t] > 0 for t in CLOSES.get(tag, ())):
+                for i in range(len(stack) - 1, max(len(stack) - DEPTH, 0) - 1, -1):
+                    if stack[i][0] in CLOSES[tag]:
+                        close(i)
+                    elif stack[i][0] in CONTAINERS:
+                        break
             if tag not in VOID:
                 stack.append((tag, _signature(tag, m[3])))
+                opened[tag] += 1
     add(html[at:])
     yield from flush()
 
@@ -143,11 +157,19 @@ class Template:
     def unpacked(x: list) -> Template:
         return Template(x[0], bool(x[1]), bool(x[2]), x[3], x[4], x[5], [Template.unpacked(p) for p in x[6]])
 
+    def size(self) -> int:
+        """Its elements."""
+        return 1 + sum(p.size() for p in self.parts)
+
     def __str__(self) -> str:
         inner = " ".join(["#text"] * bool(self.text) + [str(p) for p in self.parts])
         return f"<{self.kind}>({inner})" + ("+" if self.repeated else "") + ("?" if self.optional else "")
 
 
+#: Stands for a host without a common structure.
+IRREGULAR = Template("irregular")
+
+
 def page_template(found: list[tuple[tuple[str, ...], str, int]]) -> Template:
     """A page as a template, with runs of the same kind of element folded into repeated ones."""
     root = Template("page")
@@ -272,7 +294,18 @@ def article_slots(template: Template) -> list[str]:
         walk(template, (), False)
     inside = [s for s in slots if any(map(ARTICLE.search, s[0]))]
     if not inside:
-        plain = [s for s in slots if 2 * s[2] <= s[1]]
+        # A list item or table cell that is only a link belongs to the text if the rest of its list or row does.
+        around: dict[tuple[str, ...], list[int]] = {}
+        for path, text, linked in slots:
+            for depth in range(len(path)):
+                own = around.setdefault(path[:depth], [0, 0])
+                own[0] += text
+                own[1] += linked
+        plain = []
+        for slot in slots:
+            text, linked = around[slot[0][:-1]] if slot[0] and slot[0][-1].split(" ")[0] in ITEMS else slot[1:]
+            if 2 * linked <= text:
+                plain.append(slot)
         total, root = sum(s[1] - s[2] for s in plain), ()
         while True:  # go down as long as one part holds nearly all
             below: dict[tuple[str, ...], int] = {}
@@ -287,21 +320,31 @@ def article_slots(template: Template) -> list[str]:
     return ["/".join(path) for path, _, _ in inside]
 
 
+def _fit(host: Template, page: Template) -> Template:
+    """``host`` aligned with ``page``, or an empty template once a host has too many different elements."""
+    if host.kind == IRREGULAR.kind or page.kind == IRREGULAR.kind:
+        return IRREGULAR
+    merge(host, page)
+    return host if host.size() <= MAX_ELEMENTS else IRREGULAR
+
+
 def infer_templates(pages: DataFrame) -> DataFrame:
     """One template per host from all of its pages: ``host``, ``template`` and ``slots`` of the article.
 
-    ``pages`` has ``host`` and ``html``.
+    ``pages`` has ``host`` and ``html``.  A host whose pages have no common structure, such as one with
+    random class names, has no slots.
     """
 
     def own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         templates: dict[str, Template] = {}
         for batch in batches:
             for host, html in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
+                if templates.get(host) is IRREGULAR:
+                    continue
                 page = page_template(list(blocks(html or "")))
-                if host in templates:
-                    merge(templates[host], page)
-                else:
-                    templates[host] = page
+                if page.size() > MAX_ELEMENTS:
+                    page = IRREGULAR
+                templates[host] = _fit(templates[host], page) if host in templates else page
             if len(templates) > 5_000:
                 yield rows(templates)
                 templates = {}
@@ -317,7 +360,7 @@ def infer_templates(pages: DataFrame) -> DataFrame:
             for name, packed in zip(batch.column("host").to_pylist(), batch.column("packed").to_pylist()):
                 part = Template.unpacked(json.loads(packed))
                 if whole and name == host:
-                    merge(whole, part)
+                    whole = _fit(whole, part)
                     continue
                 if whole:
                     yield result(host, whole)

@@ -5,26 +5,29 @@ round, either classifier labels the unlabelled documents that it is sure of, and
 these join the other's training rows.  Held-out labels calibrate both views and
 weigh them when they are combined, so a view that knows nothing has no say.
 
-Only a bounded sample of rows trains the model; it scores all documents.
+Only labelled rows are sampled, to a fixed number.  In every round Spark scores all
+other documents and counts the features of those that a view is sure of; the features
+that tell good from bad best reach the driver, where the other view starts from them.
+So documents without a label also teach words that no labelled one has.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netfold.llm.tables import saved, table
 from netfold.llm.words import _LOWER, SPACED, mix, slices, spans
 
-#: Rows that train the model: at most about so many labelled and unlabelled ones.
+#: Labelled rows that train the model, about.
 MAX_LABELLED = 20_000
-MAX_UNLABELLED = 10_000
-#: Text features that the model may use, by their connection with the labels.
+#: Features of a view that labelled rows may teach, and that the others may, by their connection with the labels.
 MAX_FEATURES = 4_000
 ROUNDS = 3
 #: Calibrated probability from which a view is sure.
@@ -89,8 +92,9 @@ class Linear:
         self.bias = 0.0
 
     def fit(self, rows: np.ndarray, features: np.ndarray, n: int, y: np.ndarray, weight: np.ndarray,
-            l2: float = 1.0, steps: int = 150) -> Linear:
-        """``rows`` and ``features`` are pairs; row i has the label ``y[i]``."""
+            start: Linear | None = None, l2: float = 1.0, steps: int = 150) -> Linear:
+        """``rows`` and ``features`` are pairs; row i has the label ``y[i]``.  What is learnt adds to ``start``."""
+        before = start.margin(rows, features, n) if start else np.zeros(n)
         on = weight[rows] > 0
         rows, features = rows[on], features[on]
         self.features, at = np.unique(features, return_inverse=True)
@@ -98,7 +102,7 @@ class Linear:
         self.weights, self.bias = np.zeros(len(self.features)), 0.0
         speed, slope = np.zeros(len(self.features) + 1), np.zeros(len(self.features) + 1)
         for step in range(1, steps + 1):  # Adam on the whole sample
-            p = 1 / (1 + np.exp(-self.bias - np.bincount(rows, self.weights[at], n)))
+            p = _sigmoid(before + self.bias + np.bincount(rows, self.weights[at], n))
             gap = (p - y) * weight
             grad = np.append((np.bincount(at, gap[rows], len(count)) + l2 * self.weights) / (count + l2), gap.sum() / max(weight.sum(), 1))
             slope = 0.9 * slope + 0.1 * grad
@@ -106,7 +110,16 @@ class Linear:
             move = 0.1 * slope / (1 - 0.9**step) / (np.sqrt(speed / (1 - 0.99**step)) + 1e-6)
             self.weights -= move[:-1]
             self.bias -= move[-1]
-        return self
+        return self.plus(start) if start else self
+
+    def plus(self, other: Linear, times: float = 1.0, bias: float = 0.0) -> Linear:
+        """The sum of this model and another one multiplied by ``times``."""
+        out = Linear()
+        both = np.concatenate([self.features, other.features])
+        out.features, at = np.unique(both, return_inverse=True)
+        out.weights = np.bincount(at, np.concatenate([self.weights, times * other.weights]), len(out.features))
+        out.bias = self.bias + times * other.bias + bias
+        return out
 
     def margin(self, rows: np.ndarray, features: np.ndarray, n: int) -> np.ndarray:
         if not len(self.features):
@@ -130,45 +143,91 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def co_train(views: list[tuple[np.ndarray, np.ndarray]], y: np.ndarray, rounds: int = ROUNDS) -> tuple[list[Linear], np.ndarray]:
-    """Fit two views; ``y`` is 1, 0 or NaN where unlabelled.
+class Views(NamedTuple):
+    """A classifier of the text and one of the metadata, how sure each is, and what they say together."""
 
-    Every fifth labelled row calibrates.  Returns the classifiers and the weights of their margins.
-    """
-    n, known = len(y), ~np.isnan(y)
-    held = np.zeros(n, bool)
-    held[np.flatnonzero(known)[::5]] = known.sum() >= 50
-    train = known & ~held
-    judge = held if held.any() else known
-    labels = [np.nan_to_num(y), np.nan_to_num(y)]
-    weights = [train.astype(float), train.astype(float)]
-    for turn in range(rounds):
-        models = [Linear().fit(*v, n, lab, w) for v, lab, w in zip(views, labels, weights)]
-        margins = np.column_stack([m.margin(*v, n) for m, v in zip(models, views)])
-        if turn < rounds - 1:
-            for own, other in ((0, 1), (1, 0)):
-                a, b = _logistic(margins[judge, own:own + 1] / 4, y[judge])
-                p = _sigmoid(a * margins[:, own] / 4 + b)
-                sure = ~known & ((p > SURE) | (p < 1 - SURE))
-                labels[other] = np.where(known, labels[other], p > 0.5)
-                weights[other] = np.where(known, weights[other], np.where(sure, 0.5, 0))
-    w = _logistic(margins[judge] / 4, y[judge])
-    return models, np.array([w[0] / 4, w[1] / 4, w[2]])
+    models: list[Linear]
+    scales: list[np.ndarray]  # slope and bias that turn a margin into a calibrated one
+    weights: np.ndarray  # of both margins, and a bias
+
+    def margins(self, found: Sequence[tuple[np.ndarray, np.ndarray]], n: int) -> np.ndarray:
+        return np.column_stack([m.margin(*f, n) for m, f in zip(self.models, found)])
 
 
-def train(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, metadata: list[str]) -> tuple[list[Linear], np.ndarray] | None:
-    """Learn from the labelled documents; ``labels`` has ``label_id`` and ``good`` (0 or 1).
+def fit_views(views: list[tuple[np.ndarray, np.ndarray]], y: np.ndarray, taught: list[Linear | None]) -> Views:
+    """Fit both views to labelled rows; every fifth calibrates.  ``taught`` is what other documents have taught each view."""
+    n = len(y)
+    held = np.arange(n) % 5 == 0 if n >= 50 else np.zeros(n, bool)
+    judge = held if held.any() else ~held
+    models = []
+    for view, start in zip(views, taught):
+        if start:
+            a, b = _logistic(start.margin(*view, n)[~held, None] / 4, y[~held])
+            start = Linear().plus(start, max(a, 0) / 4, b)
+        models.append(Linear().fit(*view, n, y, (~held).astype(float), start))
+    margins = np.column_stack([m.margin(*v, n) for m, v in zip(models, views)]) / 4
+    both = _logistic(margins[judge], y[judge])
+    return Views(models, [_logistic(margins[judge, i:i + 1], y[judge]) / [4, 1] for i in (0, 1)], both / [4, 4, 1])
+
+
+def _teach(docs: DataFrame, metadata: list[str], views: Views) -> list[Linear | None]:
+    """What each view can learn from all documents that the other is sure of, as log odds of the best features.
+
+    ``docs`` has ``id``, ``text`` and the metadata.  None where no document is surely good or none surely bad.
+    """
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((2, 2, BUCKETS + 1), np.int64)  # view, label, feature; last, the documents
+        for batch in batches:
+            for part in slices(batch, "text"):
+                n = part.num_rows
+                found = _text_features(part.column("text")), _metadata_features(part, metadata)
+                margins = views.margins(found, n)
+                for own, other in ((0, 1), (1, 0)):
+                    p = _sigmoid(views.scales[own][0] * margins[:, own] + views.scales[own][1])
+                    for label, sure in enumerate((p < 1 - SURE, p > SURE)):
+                        rows, features = found[other]
+                        counts[other, label, :-1] += np.bincount(features[sure[rows]], minlength=BUCKETS)
+                        counts[other, label, -1] += sure.sum()
+        for view in (0, 1):
+            at = np.flatnonzero(counts[view].any(0))
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(at), view)), pa.array(at), *map(pa.array, counts[view][:, at])],
+                                             ["view", "feature", "bad", "good"])
+
+    counts = saved(docs.mapInArrow(run, "view long, feature long, bad long, good long")
+                   .groupBy("view", "feature").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")))
+    totals = {r.view: (r.bad, r.good) for r in counts.where(F.col("feature") == BUCKETS).collect()}
+    out: list[Linear | None] = []
+    for view in (0, 1):
+        bad, good = totals.get(view, (0, 0))
+        if not bad or not good:
+            out.append(None)
+            continue
+        own = counts.where((F.col("view") == view) & (F.col("feature") < BUCKETS) & (F.col("bad") + F.col("good") >= 3))
+        best = own.orderBy(_connection(F.col("good"), F.col("bad") + F.col("good"), good / (bad + good)), "feature").limit(MAX_FEATURES)
+        rows = np.array([(r.feature, r.bad, r.good) for r in best.orderBy("feature").collect()], np.int64).reshape(-1, 3)
+        model = Linear()
+        model.features = rows[:, 0]
+        model.weights = np.log((rows[:, 2] + 0.5) / (good + 1)) - np.log((rows[:, 1] + 0.5) / (bad + 1))
+        out.append(model)
+    return out
+
+
+def _connection(good: Column, n: Column, rate: float) -> Column:
+    """Puts features first that are most unevenly spread over the two labels, by the chi-squared statistic."""
+    return F.desc((good - rate * n) ** 2 / n)
+
+
+def train(docs: DataFrame, labels: DataFrame, metadata: list[str], rounds: int = ROUNDS) -> Views | None:
+    """Learn from the labelled documents and all others.
+
+    ``docs`` has ``id``, ``text`` and the metadata; ``labels`` has ``label_id`` and ``good`` (0 or 1).
     None if no document has a label.
     """
-    ids = saved(docs.select(F.col(id_col).alias("label_id")).distinct().join(
-        labels.where("good is not null").groupBy("label_id").agg(F.min("good").alias("good")), "label_id", "left"))
-    n, known = ids.agg(F.count("*"), F.count("good")).first()
-    if not known:
-        return None
-    share = F.when(F.col("good").isNotNull(), MAX_LABELLED / known).otherwise(MAX_UNLABELLED / max(n - known, 1))
-    chosen = ids.where((F.xxhash64("label_id") % 1_000_000 + 1_000_000) % 1_000_000 < share * 1_000_000)
-    rows = docs.join(F.broadcast(chosen), F.col(id_col) == F.col("label_id"))  # bounded by the two limits
+    labels = saved(labels.where("good is not null").groupBy("label_id").agg(F.min("good").cast("double").alias("good")))
+    share = MAX_LABELLED / max(labels.count(), 1)
+    chosen = labels.where(F.xxhash64("label_id").cast("double") / 2.0**64 + 0.5 < share)
+    rows = docs.join(F.broadcast(chosen), F.col("id") == F.col("label_id"))  # about MAX_LABELLED ids
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -180,29 +239,34 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, metada
                     columns.append(pa.ListArray.from_arrays(pa.array(cuts), pa.array(feature[order].astype(np.int64))))
                 yield pa.RecordBatch.from_arrays(columns, ["id", "good", "words", "meta"])
 
-    kind = docs.schema[id_col].dataType.simpleString()
-    sample = saved(_inputs(rows, id_col, text_col, metadata, "good").mapInArrow(
-        run, f"id {kind}, good double, words array<long>, meta array<long>"))
-    # Features that are most unevenly spread over the two labels, by the chi-squared statistic.
-    total = sample.where("good is not null").agg(F.count("*").alias("n"), F.sum("good").alias("good")).first()
-    rate = (total.good or 0) / max(total.n, 1)
-    best = (sample.where("good is not null").select("good", F.explode("words").alias("feature"))
+    kind = docs.schema["id"].dataType.simpleString()
+    sample = saved(rows.drop("label_id").mapInArrow(run, f"id {kind}, good double, words array<long>, meta array<long>"))
+    total = sample.agg(F.count("*").alias("n"), F.sum("good").alias("good")).first()
+    if not total.n:
+        return None
+    best = (sample.select("good", F.explode("words").alias("feature"))
             .groupBy("feature").agg(F.count("*").alias("n"), F.sum("good").alias("good")).where("n >= 3")
-            .orderBy(F.desc((F.col("good") - rate * F.col("n")) ** 2 / F.col("n")), "feature").limit(MAX_FEATURES))
-    useful = sorted(r[0] for r in best.select("feature").collect())
-    own = F.array_intersect("words", F.lit(useful)) if useful else F.array().cast("array<bigint>")
-    local = sample.select("id", "good", own.alias("words"), "meta").toArrow().sort_by("id")
-    views = []
-    for name in ("words", "meta"):
-        column = local.column(name).combine_chunks()
-        counts = np.diff(np.asarray(column.offsets))
-        views.append((np.repeat(np.arange(len(column)), counts), np.asarray(column.flatten())))
-    return co_train(views, local.column("good").to_numpy().astype(float))
+            .orderBy(_connection(F.col("good"), F.col("n"), total.good / total.n), "feature").limit(MAX_FEATURES))
+    useful = {r[0] for r in best.select("feature").collect()}
+    taught: list[Linear | None] = [None, None]
+    others = docs.join(F.broadcast(chosen), F.col("id") == F.col("label_id"), "left_anti")
+    for turn in range(rounds):
+        known = sorted(useful.union(*[t.features.tolist() for t in taught[:1] if t]))
+        own = F.array_intersect("words", F.lit(known)) if known else F.array().cast("array<bigint>")
+        local = sample.select("id", "good", own.alias("words"), "meta").toArrow().sort_by("id")
+        views = []
+        for name in ("words", "meta"):
+            column = local.column(name).combine_chunks()
+            counts = np.diff(np.asarray(column.offsets))
+            views.append((np.repeat(np.arange(len(column)), counts), np.asarray(column.flatten())))
+        model = fit_views(views, local.column("good").to_numpy(), taught)
+        if turn < rounds - 1:
+            taught = _teach(others, metadata, model)
+    return model
 
 
-def _inputs(docs: DataFrame, id_col: str, text_col: str, metadata: list[str], *more: str) -> DataFrame:
-    return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), *[F.col(c).cast("double").alias(c) for c in more],
-                       *[F.col(c).alias(f"meta_{c}") for c in metadata])
+def _inputs(docs: DataFrame, id_col: str, text_col: str, metadata: list[str]) -> DataFrame:
+    return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), *[F.col(c).alias(f"meta_{c}") for c in metadata])
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -219,7 +283,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     docs = docs.select(id_col, text_col, *metadata)
     good = F.col("quality").eqNullSafe(1) & ~F.coalesce(F.col("toxic") == 1, F.lit(False))
     labels = labels.where("quality is not null or toxic is not null").select(F.col(id_col).alias("label_id"), good.cast("int").alias("good"))
-    model = train(docs, labels, id_col, text_col, metadata)
+    model = train(_inputs(docs, id_col, text_col, metadata), labels, metadata)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -228,9 +292,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
                 margins = np.zeros((n, 2))
                 total = np.zeros(n)
                 if model:
-                    found = _text_features(part.column("text")), _metadata_features(part, metadata)
-                    margins = np.column_stack([m.margin(*f, n) for m, f in zip(model[0], found)])
-                    total = margins @ model[1][:2] + model[1][2]
+                    margins = model.margins((_text_features(part.column("text")), _metadata_features(part, metadata)), n)
+                    total = margins @ model.weights[:2] + model.weights[2]
                 score = _sigmoid(total)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("id"), pa.array(margins[:, 0]), pa.array(margins[:, 1]), pa.array(score), pa.array(score >= 0.5)],

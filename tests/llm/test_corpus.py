@@ -85,6 +85,12 @@ def test_exact_copies_even_when_hashes_clash(odd, nothing):
     assert exact_dedup.mark_copies(nothing).count() == exact_dedup.distinct_texts(nothing).count() == 0
 
 
+def test_an_id_may_have_several_texts(spark):
+    rows = [(1, "x"), (2, "x"), (2, "y"), (2, "y"), (3, ""), (3, None), (None, "x"), (None, "z")]
+    got = exact_dedup.distinct_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text or "") for r in got) == [(0, "z"), (1, "x"), (2, "y"), (3, "")]
+
+
 def test_benchmark_passages_word_by_word(spark, odd, nothing):
     item = [f"b{i}" for i in range(20)]
     items = [(1, " ".join(item)), (2, "Short one"), (3, None), (4, "..."), (5, " ".join(item))]
@@ -125,6 +131,9 @@ def test_packing_keeps_every_token_once(odd, nothing):
         total = sum(r.length for r in own)
         assert [r.offset for r in own] == [0, *np.cumsum([r.length for r in own])[:-1]]
         assert total <= 1024 and total & (total - 1) == 0
+    plain.encode_special_tokens = False
+    for text in ("<|endoftext|>", "a <|endoftext|>b", "no controls", ""):
+        assert packing.token_ids(text, TOKENIZERS, controls=True).tolist() == plain.encode(text, add_special_tokens=False).ids
     assert packing.pack(nothing, TOKENIZERS).count() == 0
 
 
@@ -153,6 +162,10 @@ def test_languages_of_mixed_text(spark, odd, nothing):
     got = {r.doc_id: r for r in language.identify(docs, model).collect()}
     assert [got[i].lang_pred for i in range(1, 6)] == ["aa", "cc", "und", "und", "bb"]
     assert [(s["lang"], s.words) for s in got[1].spans] == [("aa", 30), ("bb", 20)]
+    # Punctuation and digits of a script are no letters; letters of an unknown script are.
+    signs = {r.text: r.lang_pred for r in language.identify(spark.createDataFrame([(t, t) for t in ("。。。", "× ÷", "١٢٣", "", "ꙮ")], "doc_id string, text string"), model)
+             .withColumnRenamed("doc_id", "text").collect()}
+    assert {t for t, lang in signs.items() if lang == "und"} == {"。。。", "× ÷", "١٢٣", ""} and signs["ꙮ"] in stems
     assert language.identify(odd, model).count() == 13 and language.identify(nothing, model).count() == 0
     empty = language.train(nothing)
     assert {r.lang_pred for r in language.identify(odd, empty).collect()} == {"und"}
@@ -243,6 +256,46 @@ def test_one_word_on_an_element_does_not_hide_the_article():
     assert page_text.main_text(pages[-1], set(page_text.article_slots(host))) == "By A. Writer\n\n" + text
 
 
+def test_deeply_nested_pages_keep_their_text(spark):
+    # Made-up pages with far more nested elements than any real one.
+    words = [f"word{i}" for i in range(2_000)]
+    deep = "<div>" * 100_000 + "<p>The text of the page.</p>" + "</div>" * 100_000
+    steps = "<article>" + "".join(f"<div>{w}" for w in words) + "</section>" * 1000 + "<li>end"
+    other = "<x>" * 20_000 + "<li>item</li>" * 20_000
+    nested = "<body>" + "<div class=a>" * 700 + "<nav>Menu</nav><article><h1>Head</h1><p>Some text</article>" + "</div>" * 700 + "<footer>End</footer>"
+    pages = spark.createDataFrame([(i, f"http://h{i}.example/", h) for i, h in enumerate((deep, steps, other, nested))], "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in page_text.extract(pages).collect()}
+    assert got == {0: "The text of the page.", 1: "\n\n".join([*words, "end"]), 2: "\n\n".join(["item"] * 20_000), 3: "Head\n\nSome text"}
+
+
+def test_random_names_and_built_pages(spark):
+    """Pages put together from known parts, against those parts; on one host every page has class names of its own."""
+    draw = np.random.default_rng(11)
+
+    def sentence(n):
+        return " ".join(f"w{x}" for x in draw.integers(0, 999, n))
+
+    def name():
+        return "".join(draw.choice(list("bcdfgkmnpqrtvxz"), 7))
+
+    rows, want = [], {}
+    for i in range(900):
+        host, texts = i % 3, [sentence(draw.integers(12, 40)) for _ in range(draw.integers(1, 6))]
+        names = [name() for _ in range(4)] if host == 2 else ["page", "inner", "text", "item"]
+        listed = draw.random() < 0.5
+        body = "".join(f"<p class={names[2]}>{t}</p>" for t in texts)
+        if listed:
+            texts += [sentence(9), "see this", sentence(9)]
+            body += f"<ul><li>{texts[-3]}</li><li class={names[3]}><a href=/x>see this</a></li><li>{texts[-1]}</li></ul>"
+        menu = "<ul>" + "<li><a href=/>Go there</a></li>" * int(draw.integers(2, 6)) + "</ul>"
+        rows.append((i, f"http://host{host}.example/{i}", f"<body><nav>{menu}</nav><div class={names[0]}>{menu}<div class={names[1]}>{body}</div></div><footer>End</footer>"))
+        want[i] = "\n\n".join(texts)
+    got = {r.page_id: r.text for r in page_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(4)).collect()}
+    assert {i for i in want if got[i] != want[i]} == set()
+    slots = {r.host: len(r.slots) for r in page_text.infer_templates(spark.createDataFrame([(r[1].split("/")[2], r[2]) for r in rows], "host string, html string")).collect()}
+    assert slots["host2.example"] == 0 < slots["host0.example"] < 10
+
+
 def test_quality_learns_from_few_labels(spark, odd, nothing):
     draw = np.random.default_rng(5)
     rows = []
