@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, stage by stage.
 
 Each stage takes what the one before kept and is written before the next reads
-it.  All but the last return the columns of the documents table.
+it.  All but the last return the columns of the documents table.  A null text counts as
+an empty one everywhere, and empty tables pass through.
 """
 
 from __future__ import annotations
@@ -26,27 +27,43 @@ def _only(docs: DataFrame, decided: DataFrame, drop: bool = False) -> DataFrame:
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that the quality classifier rejects."""
+    """Drop documents that the quality classifier rejects.
+
+    Empty texts are judged like any other.  If one row of an id is rejected, so are all.
+    """
     return _only(docs, score_quality(docs, table(spark, folder, "labels")).where("not accepted"), drop=True)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of equal texts."""
+    """Keep one document of each group of equal texts: the one with the smallest id.
+
+    So at most one empty text stays, and of repeated rows one.
+    """
     return distinct_texts(docs)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    return _only(docs, near_duplicates(docs).where("not kept and doc_id is not null"), drop=True)
+    """Keep one document of each group of near copies: the one with the smallest id.
+
+    Texts without words and rows without an id stay.  Shingles have two words, so that texts
+    with many small changes are found as well.
+    """
+    return _only(docs, near_duplicates(docs, shingle=2).where("not kept and doc_id is not null"), drop=True)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold benchmark passages."""
+    """Drop documents of which at least a twentieth is benchmark passages.
+
+    Empty texts stay.  If one row of an id has such a text, all of them go.
+    """
     return _only(docs, find_passages(docs, table(spark, folder, "benchmark")).where(contaminated()), drop=True)
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pack the tokens of what is left."""
+    """Pack the tokens of what is left.
+
+    An empty text is its end id alone; repeated rows are packed as often as they occur.
+    """
     return pack(docs, os.environ["TOKENIZER_DIR"])
 
 
