@@ -218,6 +218,29 @@ def _connection(good: Column, n: Column, rate: float) -> Column:
     return F.desc((good - rate * n) ** 2 / n)
 
 
+def _local(sample: DataFrame, known: np.ndarray) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray]:
+    """Both views of the labelled rows and their labels; of the text's features only the ``known`` ones."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = batch.column("words")
+            features = np.asarray(words.flatten())
+            on = np.isin(features, known)
+            ends = np.append(0, np.cumsum(on))[np.asarray(words.offsets) - words.offsets[0].as_py()]
+            own = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(features[on].astype(np.int32)))
+            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("good"), own, batch.column("meta").cast(pa.list_(pa.int32()))],
+                                             ["id", "good", "words", "meta"])
+
+    kind = sample.schema["id"].dataType.simpleString()
+    rows = sample.mapInArrow(run, f"id {kind}, good double, words array<int>, meta array<int>").toArrow().sort_by("id")
+    views = []
+    for name in ("words", "meta"):
+        column = rows.column(name).combine_chunks()
+        counts = np.diff(np.asarray(column.offsets))
+        views.append((np.repeat(np.arange(len(column)), counts), np.asarray(column.flatten())))
+    return views, rows.column("good").to_numpy()
+
+
 def train(docs: DataFrame, labels: DataFrame, metadata: list[str], rounds: int = ROUNDS) -> Views | None:
     """Learn from the labelled documents and all others.
 
@@ -247,19 +270,12 @@ def train(docs: DataFrame, labels: DataFrame, metadata: list[str], rounds: int =
     best = (sample.select("good", F.explode("words").alias("feature"))
             .groupBy("feature").agg(F.count("*").alias("n"), F.sum("good").alias("good")).where("n >= 3")
             .orderBy(_connection(F.col("good"), F.col("n"), total.good / total.n), "feature").limit(MAX_FEATURES))
-    useful = {r[0] for r in best.select("feature").collect()}
+    useful = np.array([r[0] for r in best.select("feature").collect()], np.int64)
     taught: list[Linear | None] = [None, None]
     others = docs.join(F.broadcast(chosen), F.col("id") == F.col("label_id"), "left_anti")
     for turn in range(rounds):
-        known = sorted(useful.union(*[t.features.tolist() for t in taught[:1] if t]))
-        own = F.array_intersect("words", F.lit(known)) if known else F.array().cast("array<bigint>")
-        local = sample.select("id", "good", own.alias("words"), "meta").toArrow().sort_by("id")
-        views = []
-        for name in ("words", "meta"):
-            column = local.column(name).combine_chunks()
-            counts = np.diff(np.asarray(column.offsets))
-            views.append((np.repeat(np.arange(len(column)), counts), np.asarray(column.flatten())))
-        model = fit_views(views, local.column("good").to_numpy(), taught)
+        known = np.unique(np.append(useful, taught[0].features if taught[0] else []).astype(np.int64))
+        model = fit_views(*_local(sample, known), taught)
         if turn < rounds - 1:
             taught = _teach(others, metadata, model)
     return model
