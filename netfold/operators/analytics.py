@@ -16,6 +16,7 @@ from netfold.functions import ipv4
 from netfold.functions import names as nm
 from netfold.operators import rows as rw
 from netfold.operators.ordering import with_positions
+from netfold.session import stored
 from netfold.sources import share as sh
 from netfold.sources.logs import ShareLogs
 
@@ -248,12 +249,26 @@ def approx_heavy_hitters(logs: ShareLogs, threshold: float = 0.01) -> DataFrame:
         "source_ip", (F.col("n") / F.col("total")).cast("double").alias("share"))
 
 
+#: Values from which the quantile sketch keeps its bound.
+SMALL_GROUP = 500
+
+
 def approx_count_quantiles(logs: ShareLogs) -> DataFrame:
-    """Approximate median, 90th and 99th percentile of per-record counts per environment."""
-    rows = rw.traffic_rows(logs).where(F.col("count").isNotNull())
-    q = F.percentile_approx("count", [0.5, 0.9, 0.99], 10000)
-    return rows.groupBy("environment").agg(F.count("*").alias("n"), q.alias("q")).select(
-        "environment", "n", F.col("q")[0].alias("q50"), F.col("q")[1].alias("q90"), F.col("q")[2].alias("q99"))
+    """Approximate median, 90th and 99th percentile of per-record counts per environment.
+
+    A reported value's rank is within 1 % of the number of values from the rank asked for.  The sketch
+    may miss by one place, which is more than that for a small environment, so these are counted out.
+    """
+    shares = (0.5, 0.9, 0.99)
+    rows = stored(rw.traffic_rows(logs).where(F.col("count").isNotNull()).select("environment", "count"))
+    sketched = stored(rows.groupBy("environment").agg(F.count("*").alias("n"), F.percentile_approx("count", list(shares), 10000).alias("q")))
+    small = sketched.where(F.col("n") < SMALL_GROUP)
+    exact = (rows.join(small.select("environment", "n"), "environment").groupBy("environment", "n")
+             .agg(F.sort_array(F.collect_list("count")).alias("values"))  # fewer than SMALL_GROUP
+             .select("environment", "n", F.array(*[
+                 F.element_at("values", F.greatest(F.round(F.col("n") * f), F.lit(1)).cast("int")) for f in shares]).alias("q")))
+    return sketched.where(F.col("n") >= SMALL_GROUP).unionByName(exact).select(
+        "environment", "n", *[F.col("q")[i].alias(f"q{round(100 * f)}") for i, f in enumerate(shares)])
 
 
 def traffic_outlier_scores(logs: ShareLogs, threshold: float = 3.5, least_spread: float = 0.1) -> DataFrame:
