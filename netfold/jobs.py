@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from netfold.operators import analytics as an
 from netfold.operators import feeds as fd
 from netfold.operators import files as fo
+from netfold.operators import flows as fl
 from netfold.operators import rows as rw
 from netfold.plans import combine as cb
 from netfold.plans import partials as pt
@@ -254,6 +255,10 @@ def approx_heavy_hitters(spark, folder) -> DataFrame:
     return an.approx_heavy_hitters(_logs(spark, folder))
 
 
+def environment_flows(spark, folder) -> DataFrame:
+    return fl.environment_flows(ShareLogs(load_share(spark, folder), carry=("modified_at",)))
+
+
 def approx_count_quantiles(spark, folder) -> DataFrame:
     return an.approx_count_quantiles(_logs(spark, folder))
 

@@ -3,6 +3,7 @@
 import os
 from collections import defaultdict
 
+import brute
 import share_fixture
 
 from netfold import jobs
@@ -32,3 +33,22 @@ def test_requests_publish_their_results(spark, scratch_dir):
     assert rn.publish_runs(share, {"/share/outbound/c1": scratch_dir, "/share/outbound/c9": "/nowhere to be checked"}) == [1, 3]
     with open(os.path.join(scratch_dir, "Combined.csv"), newline="") as f:  # request 3 came after request 1
         assert f.read() == "Source IP,Environment\n2.2.2.2,EU Dev\n4.4.4.4,EU Dev\n7.7.7.7 ,EU Dev\n"
+
+
+def test_flows_between_environments(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    members = defaultdict(set)
+    for r in jobs.combine_logs(spark, folder).collect():
+        members[r.ip_key].add(r.environment)
+    flows = defaultdict(lambda: [0, set(), set(), []])
+    for r in jobs.ingest_traffic_table(spark, folder).collect():
+        if brute.is_valid(r.source_ip) and brute.is_valid(r.destination_ip):
+            source, destination = brute.ip_key(r.source_ip), brute.ip_key(r.destination_ip)
+            for to in members.get(destination, {None}):
+                flow = flows[r.environment, to]
+                flow[0] += 1
+                flow[1].add(source)
+                flow[2].add(destination)
+                flow[3] += [r.event_count] * (r.event_count is not None)
+    want = {(*k, n, len(s), len(d), sum(e) if e else None) for k, (n, s, d, e) in flows.items()}
+    assert {tuple(r) for r in jobs.environment_flows(spark, folder).collect()} == want and want
