@@ -10,6 +10,7 @@ also publish files have a separate function taking an output folder (see
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -101,7 +102,7 @@ def filter_valid_ip(spark, folder) -> DataFrame:
 
 
 def rejected_records(spark, folder) -> DataFrame:
-    return rw.rejected_records(_logs(spark, folder))
+    return rw.quarantine_records(_logs(spark, folder), f"{work_dir(spark)}/rejected-{uuid.uuid4().hex}")
 
 
 def ip_to_long(spark, folder) -> DataFrame:

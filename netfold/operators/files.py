@@ -95,14 +95,17 @@ def file_audit(logs: ShareLogs) -> DataFrame:
 
 
 def header_catalog(logs: ShareLogs) -> DataFrame:
-    """Distinct header lines of the candidate logs with file counts and time span."""
+    """Distinct header lines of the candidate logs with file counts and time span.
+
+    Headers of several lines can share their first one; then the position is that of the smallest file id.
+    """
     heads = logs.scan.headers.select(
         "file_id", F.substring_index("header_text", "\n", 1).alias("header"), "source_ip_position")
     files = logs.files.select("file_id", "modified_at")
     return (heads.join(files, "file_id")
             .groupBy("header")
             .agg(F.count("*").alias("files"),
-                 F.first("source_ip_position").alias("source_ip_position"),
+                 F.min_by("source_ip_position", "file_id").alias("source_ip_position"),
                  F.min("modified_at").alias("first_modified_at"),
                  F.max("modified_at").alias("last_modified_at"))
             .select("header", "files", F.col("source_ip_position").isNotNull().alias("usable"),

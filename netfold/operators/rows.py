@@ -9,6 +9,7 @@ from netfold.functions import csv, ipv4
 from netfold.functions import names as nm
 from netfold.operators.ordering import with_address_positions, with_positions
 from netfold.sources import share as sh
+from netfold.sinks.publish import commit_folder
 from netfold.sources.logs import ShareLogs
 from netfold.sources.records import LogScan, once
 
@@ -32,6 +33,13 @@ def rejected_records(logs: ShareLogs) -> DataFrame:
     return logs.rejected_rows.select("file_id", "line_no", "source_ip", "environment")
 
 
+def quarantine_records(logs: ShareLogs, path: str) -> DataFrame:
+    """Write the rejected records as a table to the new folder ``path`` and read them from there."""
+    rejected = rejected_records(logs)
+    commit_folder(rejected, path)
+    return rejected.sparkSession.read.schema(rejected.schema).parquet(path)
+
+
 def ip_to_long(logs: ShareLogs) -> DataFrame:
     """Numeric sort key of every distinct valid address text."""
     return (logs.valid_rows.select("source_ip").distinct()

@@ -35,6 +35,13 @@ def test_requests_publish_their_results(spark, scratch_dir):
         assert f.read() == "Source IP,Environment\n2.2.2.2,EU Dev\n4.4.4.4,EU Dev\n7.7.7.7 ,EU Dev\n"
 
 
+def test_rejected_records_are_kept_apart(spark, scratch_dir):
+    logs = ShareLogs(share_fixture.build(spark))
+    found = rw.quarantine_records(logs, f"{scratch_dir}/rejected")
+    assert {(r.file_id, r.source_ip) for r in found.collect()} == {(7, "300.1.1.1")}
+    assert spark.read.parquet(f"{scratch_dir}/rejected").count() + logs.valid_rows.count() == logs.rows.count()
+
+
 def test_flows_between_environments(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     members = defaultdict(set)
