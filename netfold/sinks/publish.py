@@ -155,16 +155,23 @@ def publish_each(rows: DataFrame, group: str, folders: dict, with_input: DataFra
         has_input=with_input.where(F.col(group) == key).agg((F.count("*") > 0).alias("has_input"))), folder)]
 
 
-def commit_folder(df: DataFrame, path: str) -> None:
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make ``path`` and the folders above it where they are missing."""
+    target, fs, _ = _fs(spark, path)
+    fs.mkdirs(target)
+
+
+def commit_folder(df: DataFrame, path: str) -> bool:
     """Write ``df`` as Parquet so that ``path`` either holds all of it or does not exist.
 
-    A folder that is already there is complete and stays as it is.
+    A folder that is already there is complete and stays as it is.  Returns whether ``df`` was written.
     """
     spark = df.sparkSession
     target, fs, _ = _fs(spark, path)
     if fs.exists(target):
-        return
+        return False
     staging, _, _ = _fs(spark, f"{target.getParent().toString()}/_commit-{uuid.uuid4().hex}")
     df.write.parquet(staging.toString())
     if not fs.rename(staging, target):
         raise RuntimeError(f"could not rename {staging} to {target}")
+    return True

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,6 +57,35 @@ def load_share(spark: SparkSession, folder: str) -> Share:
     )
 
 
+#: Tasks that write the lines of one day, at most.
+DAY_WRITERS = 16
+
+
+def _arrival_day() -> Column:
+    return F.coalesce(F.to_date("arrived_at"), F.lit(dt.date(1970, 1, 1)))
+
+
+def lines_by_arrival(share: Share, folder: str) -> Share:
+    """The share with its lines stored in ``folder`` by the day on which their file arrived.
+
+    Jobs that follow arrivals then read the days they need only; see :func:`arrived_with`.
+    """
+    days = share.entries.where("kind = 'file'").select(F.col("entry_id").alias("file_id"), _arrival_day().alias("arrived_on"))
+    # A salt lets several tasks write each day, and a huge file is spread over them.
+    salt = F.pmod(F.xxhash64("file_id", F.shiftright("line_no", 17)), F.lit(DAY_WRITERS))
+    lines = share.lines.join(days, "file_id")
+    lines.repartition("arrived_on", salt).write.partitionBy("arrived_on").parquet(folder)
+    return replace(share, lines=share.spark.read.schema(lines.schema).parquet(folder), read=None)
+
+
+def arrived_with(share: Share, entries: DataFrame) -> Share:
+    """The share, reading no more lines than ``entries`` need where lines are stored by arrival."""
+    if "arrived_on" not in share.lines.columns:
+        return share
+    days = [row[0] for row in entries.select(_arrival_day()).distinct().collect()]
+    return replace(share, lines=share.lines.where(F.col("arrived_on").isin(days)))
+
+
 def present_at(at: dt.datetime | Column | None) -> Column:
     """Entry is present at ``at``; ``None`` means now (not removed)."""
     if at is None:

@@ -1,17 +1,15 @@
 """Structured Streaming over arriving files.
 
 The stream carries share listing rows (``share_entries`` columns) as files
-arrive, in arrival order.  Each micro-batch is handled in ``foreachBatch`` with
-ordinary DataFrame operations: the arrived files are read through
-:class:`netfold.sources.records.LogScan` (lines come from the static
-``file_lines`` table), and the result is merged into a Parquet sink table.
+arrive, in arrival order.  Each micro-batch reads the arrived files with ordinary
+DataFrame operations, and appends what it found to a Parquet table.  Further queries take
+that table as their stream and keep the pairs and counts seen so far in Spark's
+state store (:mod:`netfold.streaming.state`), so no trigger reads earlier results.
 
 Exactly once: every micro-batch moves its whole output into its own
-``batch_id=<n>`` folder of the sink in one step; if the batch is replayed after
-a failure and the folder is there, it stays.  The
-stream's checkpoint records which batches completed.  The set of pairs already
-appended *is* the sink, so a restart from the checkpoint resumes with the same
-state; no pair is lost or appended twice.
+``batch_id=<n>`` folder of the table in one step; if the batch is replayed after
+a failure and the folder is there, it stays.  Each query's checkpoint records which
+batches completed.
 """
 
 from __future__ import annotations
@@ -21,9 +19,10 @@ from pyspark.sql import functions as F
 
 from netfold.functions import names as nm
 from netfold.operators import files as fo
-from netfold.sinks.publish import commit_folder, folder_exists
+from netfold.sinks.publish import commit_folder, folder_exists, make_folder
 from netfold.sources import share as sh
 from netfold.sources.logs import ShareLogs
+from netfold.streaming import state
 
 ENTRY_SCHEMA = ("entry_id BIGINT, path STRING, name STRING, kind STRING, size_bytes BIGINT, "
                 "modified_at TIMESTAMP_NTZ, arrived_at TIMESTAMP_NTZ, removed_at TIMESTAMP_NTZ, "
@@ -38,9 +37,8 @@ def arrivals(spark: SparkSession, feed_dir: str, files_per_trigger: int = 1) ->
 
 def _read_sink(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The sink table with its ``batch_id`` column (empty before the first batch)."""
-    if folder_exists(spark, path):
-        return spark.read.parquet(path)
-    return spark.createDataFrame([], schema + ", batch_id INT")
+    schema += ", batch_id INT"
+    return spark.read.schema(schema).parquet(path) if folder_exists(spark, path) else spark.createDataFrame([], schema)
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -52,24 +50,22 @@ def _arrived_logs(share: sh.Share, batch: DataFrame, carry: tuple[str, ...] = ("
                          & nm.name_accepted("name"))
              .select(F.col("entry_id").alias("file_id"), nm.environment("name").alias("environment"), "arrived_at",
                      F.to_date("modified_at").alias("day")))
-    return ShareLogs(share, files=files, carry=carry)
+    return ShareLogs(sh.arrived_with(share, batch), files=files, carry=carry)
 
 
 PAIR_SCHEMA = "source_ip STRING, environment STRING, first_arrived_at TIMESTAMP_NTZ"
 AUDIT_SCHEMA = "file_id BIGINT, arrived_at TIMESTAMP_NTZ, status STRING, environment STRING"
 
 
-def new_pairs_batch(share: sh.Share, sink: str):
-    """foreachBatch handler appending pairs not yet in ``sink`` with their first arrival time."""
+COUNT_SCHEMA = "environment STRING, addresses BIGINT, last_arrived_at TIMESTAMP_NTZ"
+
+
+def found_pairs_batch(share: sh.Share, sink: str):
+    """foreachBatch handler appending the pairs in the arrived files with their first arrival time."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        logs = _arrived_logs(share, batch)
-        found = logs.valid_rows.groupBy("source_ip", "environment").agg(F.min("arrived_at").alias("first_arrived_at"))
-        # A replayed batch must not see its own earlier output.
-        seen = _read_sink(spark, sink, PAIR_SCHEMA).where(F.col("batch_id") != batch_id)
-        fresh = found.join(seen.select("source_ip", "environment"), ["source_ip", "environment"], "left_anti")
-        _write_batch(fresh, sink, batch_id)
+        found = _arrived_logs(share, batch).valid_rows.groupBy("source_ip", "environment")
+        _write_batch(found.agg(F.min("arrived_at").alias("first_arrived_at")), sink, batch_id)
 
     return handle
 
@@ -80,7 +76,7 @@ def file_status_batch(share: sh.Share, sink: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         files = (batch.where((F.col("kind") == "file") & F.col("path").startswith(sh.INBOUND_ROOT))
                  .withColumnRenamed("entry_id", "file_id"))
-        logs = ShareLogs(share, files=files.where(nm.name_accepted("name")).select(
+        logs = ShareLogs(sh.arrived_with(share, batch), files=files.where(nm.name_accepted("name")).select(
             "file_id", nm.environment("name").alias("environment"), "path", "name", "arrived_at"))
         logs.all_files = files
         audit = fo.file_audit(logs).join(files.select("file_id", "arrived_at"), "file_id")
@@ -96,11 +92,44 @@ def run_stream(stream: DataFrame, handler, checkpoint: str) -> None:
     q.awaitTermination()
 
 
-def stream_distinct_pairs(spark: SparkSession, share: sh.Share, feed_dir: str, sink: str, checkpoint: str,
-                          files_per_trigger: int = 1) -> DataFrame:
-    """Run the arrival stream into ``sink`` and return the pairs appended so far."""
-    run_stream(arrivals(spark, feed_dir, files_per_trigger), new_pairs_batch(share, sink), checkpoint)
-    return _read_sink(spark, sink, PAIR_SCHEMA).select("source_ip", "environment", "first_arrived_at")
+def follow_pairs(spark: SparkSession, share: sh.Share, feed_dir: str, folder: str, files_per_trigger: int = 1,
+                 every: str | None = None) -> list:
+    """Keep ``folder`` up to date with the arriving files: their distinct pairs and the counts of each environment.
+
+    Three queries run, each on what the one before appended: they read files, keep new pairs and
+    count.  With ``every`` they go on side by side until stopped; otherwise they take in what is there and
+    end.  Call again with the same folder to go on.  Returns the queries.
+    """
+    found, pairs, counts = (f"{folder}/{name}" for name in ("found", "pairs", "counts"))
+    for path in (found, pairs):
+        make_folder(spark, path)
+    fresh = state.first_seen(state.appended(spark, found, PAIR_SCHEMA), ["source_ip", "environment"],
+                             F.min("first_arrived_at").alias("first_arrived_at"))
+    steps = {
+        "read": (arrivals(spark, feed_dir, files_per_trigger), found_pairs_batch(share, found)),
+        "pairs": (fresh, state.append_to(pairs)),
+        "counts": (environment_counts(state.appended(spark, pairs, PAIR_SCHEMA)), state.append_to(counts)),
+    }
+    running = []
+    for name, (stream, handler) in steps.items():
+        running.append(state.start(stream, handler, f"{folder}/progress/{name}", every))
+        if not every:
+            running[-1].awaitTermination()
+    return running
+
+
+def distinct_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """The pairs that :func:`follow_pairs` has appended so far."""
+    return _read_sink(spark, f"{folder}/pairs", PAIR_SCHEMA).select("source_ip", "environment", "first_arrived_at")
+
+
+def running_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The counts after the last trigger of :func:`follow_pairs`, also while it runs.
+
+    Each trigger appends the environments it changed.  Counts and times only grow, so the greatest are the latest.
+    """
+    return _read_sink(spark, f"{folder}/counts", COUNT_SCHEMA).groupBy("environment").agg(
+        F.max("addresses").alias("addresses"), F.max("last_arrived_at").alias("last_arrived_at"))
 
 
 def stream_file_audit(spark: SparkSession, share: sh.Share, feed_dir: str, sink: str, checkpoint: str,

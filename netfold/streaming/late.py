@@ -2,9 +2,9 @@
 
 A file belongs to the day on which it was modified, and a day's result is
 published when the next day ends.  Files that arrive later still add their
-pairs to that day.  The sink holds each day's pairs once, with the file that
-brought them first, so a day's result is its rows in the sink and a late file
-changes no other day.
+pairs to that day.  The result holds each day's pairs once, with the file that
+brought them first, so a late file changes no other day.  The pairs seen so far are
+kept in Spark's state store; no trigger reads them again.
 """
 
 from __future__ import annotations
@@ -14,11 +14,12 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netfold.session import stored
+from netfold.sinks.publish import make_folder
 from netfold.sources import share as sh
-from netfold.streaming.arrivals import _arrived_logs, _read_sink, _write_batch, arrivals, run_stream
+from netfold.streaming import state
+from netfold.streaming.arrivals import _arrived_logs, _read_sink, _write_batch, arrivals
 
-#: A row without an address stands for a late file that added no pair.
+#: A row without an address stands for a late file, whatever it added.
 DAY_SCHEMA = "file_id BIGINT, source_ip STRING, environment STRING, day DATE, arrived_at TIMESTAMP_NTZ"
 _COLUMNS = ["file_id", "source_ip", "environment", "day", "arrived_at"]
 
@@ -29,33 +30,35 @@ def is_late() -> Column:
 
 
 def day_pairs_batch(share: sh.Share, sink: str):
-    """foreachBatch handler appending the pairs that the arrived files add to their days."""
+    """foreachBatch handler appending the arrived files' pairs of each day, and the late files themselves."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         logs = _arrived_logs(share, batch, carry=("day", "arrived_at"))
-        pair = ["day", "source_ip", "environment"]
-        found = logs.valid_rows.groupBy(*pair).agg(F.min(F.struct("arrived_at", "file_id")).alias("first"))
-        # A replayed batch must not see its own earlier output.
-        seen = _read_sink(batch.sparkSession, sink, DAY_SCHEMA).where(F.col("batch_id") != batch_id).select(*pair)
-        added = stored(found.join(seen, pair, "left_anti").select(*pair, "first.*").select(*_COLUMNS))
-        idle = logs.files.where(is_late()).join(added.select("file_id"), "file_id", "left_anti")
-        idle = idle.withColumn("source_ip", F.lit(None).cast("string")).select(*_COLUMNS)
-        _write_batch(added.unionByName(idle), sink, batch_id)
+        found = logs.valid_rows.groupBy("day", "source_ip", "environment").agg(F.min(F.struct("arrived_at", "file_id")).alias("first"))
+        late = logs.files.where(is_late()).withColumn("source_ip", F.lit(None).cast("string"))
+        _write_batch(found.select("*", "first.*").select(*_COLUMNS).unionByName(late.select(*_COLUMNS)), sink, batch_id)
 
     return handle
 
 
-def day_result(spark: SparkSession, sink: str, day: dt.date) -> DataFrame:
+def day_result(spark: SparkSession, folder: str, day: dt.date) -> DataFrame:
     """The distinct pairs of one day, those of late files included."""
-    rows = _read_sink(spark, sink, DAY_SCHEMA).where((F.col("day") == F.lit(day)) & F.col("source_ip").isNotNull())
+    rows = _read_sink(spark, f"{folder}/days", DAY_SCHEMA).where((F.col("day") == F.lit(day)) & F.col("source_ip").isNotNull())
     return rows.select("source_ip", "environment")
 
 
-def stream_late_files(spark: SparkSession, share: sh.Share, feed_dir: str, sink: str, checkpoint: str,
-                      files_per_trigger: int = 1) -> DataFrame:
+def stream_late_files(spark: SparkSession, share: sh.Share, feed_dir: str, folder: str, files_per_trigger: int = 1) -> DataFrame:
     """Take in the files that arrived since the last call; return each late file with the pairs it added.
 
-    The feed must deliver files in the order of ``arrived_at`` and ``entry_id``.
+    The feed must deliver files in the order of ``arrived_at`` and ``entry_id``.  Results and progress are kept in ``folder``.
     """
-    run_stream(arrivals(spark, feed_dir, files_per_trigger), day_pairs_batch(share, sink), checkpoint)
-    return _read_sink(spark, sink, DAY_SCHEMA).where(is_late()).select(*_COLUMNS)
+    found, days = f"{folder}/found", f"{folder}/days"
+    make_folder(spark, found)
+    state.start(arrivals(spark, feed_dir, files_per_trigger), day_pairs_batch(share, found), f"{folder}/progress/read").awaitTermination()
+    # Rows without an address are told apart by their file.
+    rows = state.appended(spark, found, DAY_SCHEMA).withColumn("late_file", F.when(F.col("source_ip").isNull(), F.col("file_id")))
+    fresh = state.first_seen(rows, ["day", "source_ip", "environment", "late_file"], F.min(F.struct("arrived_at", "file_id")).alias("first"))
+    state.start(fresh.select("*", "first.*").select(*_COLUMNS), state.append_to(days), f"{folder}/progress/days").awaitTermination()
+    late = _read_sink(spark, days, DAY_SCHEMA).where(is_late()).select(*_COLUMNS)
+    added = late.where(F.col("source_ip").isNotNull())
+    return added.unionByName(late.where(F.col("source_ip").isNull()).join(added.select("file_id"), "file_id", "left_anti"))

@@ -29,20 +29,20 @@ def test_late_pairs_survive_a_restart(spark, scratch_dir):
     entries = [(i, f"{INBOUND_ROOT}c1/{name}", name, "file", 1, at(m), at(a), None, True) for i, (name, m, a, _) in enumerate(FILES, 1)]
     lines = [(i, n, text) for i, (*_, body) in enumerate(FILES, 1) for n, text in enumerate(body, 1)]
     share = Share(spark.createDataFrame(entries, made.ENTRY_SCHEMA), spark.createDataFrame(lines, made.LINE_SCHEMA), None)
-    feed, sink, checkpoint = (os.path.join(scratch_dir, d) for d in ("feed", "sink", "checkpoint"))
+    feed, folder = (os.path.join(scratch_dir, d) for d in ("feed", "state"))
     for part in ("entry_id <= 3", "entry_id > 3"):  # the second call goes on from the checkpoint
         share.entries.where(part).coalesce(1).write.mode("append").parquet(feed)
-        found = late.stream_late_files(spark, share, feed, sink, checkpoint)
+        found = late.stream_late_files(spark, share, feed, folder)
     assert sorted((r.file_id, r.source_ip) for r in found.collect()) == [(3, "3.3.3.3"), (4, None), (6, None), (7, "1.1.1.1")]
-    assert sorted(map(tuple, late.day_result(spark, sink, DAY.date()).collect())) == [
+    assert sorted(map(tuple, late.day_result(spark, folder, DAY.date()).collect())) == [
         ("1.1.1.1", "EU Dev"), ("1.1.1.1", "NA Dev"), ("2.2.2.2", "EU Dev"), ("3.3.3.3", "EU Dev")]
 
 
 def test_sample_share_equals_one_pass(spark, data_dir, scratch_dir):
     share = load_share(spark, os.path.join(data_dir, "sf0.001"))
-    feed, sink, checkpoint = (os.path.join(scratch_dir, d) for d in ("feed", "sink", "checkpoint"))
+    feed, folder = (os.path.join(scratch_dir, d) for d in ("feed", "state"))
     share.entries.coalesce(1).write.parquet(feed)
-    got = {(r.file_id, r.source_ip) for r in late.stream_late_files(spark, share, feed, sink, checkpoint).collect()}
+    got = {(r.file_id, r.source_ip) for r in late.stream_late_files(spark, share, feed, folder).collect()}
 
     logs = share.entries.where((F.col("kind") == "file") & F.col("path").startswith(INBOUND_ROOT) & names.name_accepted("name"))
     files = logs.select(F.col("entry_id").alias("file_id"), names.environment("name").alias("environment"), "modified_at", "arrived_at")
