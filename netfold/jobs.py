@@ -14,6 +14,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from netfold.functions import ipv4
 from netfold.operators import analytics as an
 from netfold.operators import feeds as fd
 from netfold.operators import files as fo
@@ -22,7 +23,9 @@ from netfold.operators import rows as rw
 from netfold.plans import combine as cb
 from netfold.plans import partials as pt
 from netfold.plans import runs as rn
+from netfold.plans import sketches as sk
 from netfold.session import stored, work_dir
+from netfold.sinks import address_table as at
 from netfold.sources.logs import ShareLogs
 from netfold.sources.share import load_share
 
@@ -260,6 +263,18 @@ def environment_flows(spark, folder) -> DataFrame:
     return fl.environment_flows(ShareLogs(load_share(spark, folder), carry=("modified_at",)))
 
 
+def trailing_week_addresses(spark, folder) -> DataFrame:
+    sketches = f"{work_dir(spark)}/sketches-{uuid.uuid4().hex}"
+    sk.add_sketches(ShareLogs(load_share(spark, folder), carry=("modified_at",)), sketches, "all")
+    return sk.trailing_addresses(spark, sketches)
+
+
+def reserved_addresses(spark, folder) -> DataFrame:
+    table = f"{work_dir(spark)}/addresses-{uuid.uuid4().hex}"
+    at.write_address_table(_logs(spark, folder).pairs.withColumn("ip_key", ipv4.address_key("source_ip")), table)
+    return at.find_blocks(spark, table)
+
+
 def approx_count_quantiles(spark, folder) -> DataFrame:
     return an.approx_count_quantiles(_logs(spark, folder))
 

@@ -161,7 +161,7 @@ def make_folder(spark: SparkSession, path: str) -> None:
     fs.mkdirs(target)
 
 
-def commit_folder(df: DataFrame, path: str) -> bool:
+def commit_folder(df: DataFrame, path: str, partition_by: list[str] | None = None) -> bool:
     """Write ``df`` as Parquet so that ``path`` either holds all of it or does not exist.
 
     A folder that is already there is complete and stays as it is.  Returns whether ``df`` was written.
@@ -171,7 +171,7 @@ def commit_folder(df: DataFrame, path: str) -> bool:
     if fs.exists(target):
         return False
     staging, _, _ = _fs(spark, f"{target.getParent().toString()}/_commit-{uuid.uuid4().hex}")
-    df.write.parquet(staging.toString())
+    df.write.parquet(staging.toString(), partitionBy=partition_by)
     if not fs.rename(staging, target):
         raise RuntimeError(f"could not rename {staging} to {target}")
     return True
