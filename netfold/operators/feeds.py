@@ -9,7 +9,6 @@ from netfold.functions import csv, ipv4
 from netfold.functions import names as nm
 from netfold.sources import share as sh
 from netfold.sources.logs import ShareLogs
-from netfold.sources.records import once
 
 #: A header field that means ``Source IP`` but is spelt in another case or with blanks around it.
 _ALMOST_SOURCE_IP = r"(?i)\A[ \t]*source ip[ \t]*\z"
@@ -24,7 +23,7 @@ def pairs_missed_by_header(logs: ShareLogs) -> DataFrame:
     position = F.array_position(F.transform("header", lambda x: x.rlike(_ALMOST_SOURCE_IP)), True).cast("int")
     heads = (scan.headers.where(F.col("source_ip_position").isNull()).select("file_id", "header_line", position.alias("position"))
              .where("position > 0").join(logs.files.select("file_id", "environment"), "file_id"))
-    rows = once(scan.records.join(heads, "file_id").where("line_no > header_line").select(
+    rows = scan.once(scan.records.join(heads, "file_id").where("line_no > header_line").select(
         "file_id", "line_no", "environment", csv.field_at(csv.split_record("record"), F.col("position")).alias("source_ip")))
     found = rows.where(ipv4.is_valid_address("source_ip")).groupBy("source_ip", "environment").agg(
         F.countDistinct("file_id").alias("files"), F.count("*").alias("records"))

@@ -12,7 +12,7 @@ from pyspark.sql.types import StringType
 from netfold.functions import csv, names
 from netfold.sources import share as sh
 from netfold.sources.logs import ShareLogs
-from netfold.sources.records import LogScan, once
+from netfold.sources.records import LogScan
 
 PARTIAL_NAME_PATTERN = r"\A\.Combined_([0-9]+)\.csv\z"
 
@@ -203,4 +203,4 @@ def result_rows(share: sh.Share, files: DataFrame) -> DataFrame:
     fields = csv.split_record("record")
     out = recs.select("file_id", "line_no", fields.getItem(0).alias("source_ip"),
                       csv.field_at(fields, F.lit(2)).alias("environment"))
-    return once(out.where(F.col("environment").isNotNull())).join(files, "file_id")
+    return scan.once(out.where(F.col("environment").isNotNull())).join(files, "file_id")

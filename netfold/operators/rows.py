@@ -11,7 +11,7 @@ from netfold.operators.ordering import with_address_positions, with_positions
 from netfold.sources import share as sh
 from netfold.sinks.publish import commit_folder
 from netfold.sources.logs import ShareLogs
-from netfold.sources.records import LogScan, once
+from netfold.sources.records import LogScan
 
 STANDARD_HEADER = ("Source IP", "Count", "Events per Second")
 RATE_HEADERS = ("Events per Second", "Events / Second")
@@ -101,7 +101,7 @@ def scan_csv_ragged_rows(logs: ShareLogs) -> DataFrame:
     scan = logs.scan
     n = F.size("fields")
     width = F.size("header")
-    sizes = once(scan.data_records.select("file_id", "line_no", "source_ip_position", n.alias("n"), width.alias("width")))
+    sizes = scan.once(scan.data_records.select("file_id", "line_no", "source_ip_position", n.alias("n"), width.alias("width")))
     shapes = sizes.groupBy("file_id").agg(
         F.count("*").alias("records"),
         F.count(F.when(F.col("n") == F.col("width"), 1)).alias("equal_records"),
@@ -126,7 +126,7 @@ def scan_csv_glob(share: sh.Share) -> DataFrame:
     heads = scan.headers.where(F.col("header") == std).select("file_id", "header_line").join(files, "file_id")
     recs = scan.records.join(heads, "file_id").where(F.col("line_no") > F.col("header_line"))
     fields = csv.split_record("record")
-    return once(recs.select(
+    return scan.once(recs.select(
         "file_id", "line_no", F.col("name").alias("file_name"),
         fields.getItem(0).alias("source_ip"),
         csv.field_at(fields, F.lit(2)).alias("count_text"),
@@ -160,7 +160,7 @@ def traffic_table(logs: ShareLogs) -> DataFrame:
     kinds = {name: _number_at if name.startswith("event_") else _text_at for name in at}
     rows = logs.scan.data_records.select("file_id", "line_no", "environment", "modified_at",
                                          *[kinds[name](p).alias(name) for name, p in at.items()], rest.alias("other_fields"))
-    rows = once(rows.where(F.col("source_ip").isNotNull()))
+    rows = logs.scan.once(rows.where(F.col("source_ip").isNotNull()))
     return rows.select("file_id", "line_no", "environment", "modified_at", "source_ip", "destination_ip", "event_count", "event_rate",
                        "note", "other_fields")
 
@@ -176,7 +176,7 @@ def traffic_rows(logs: ShareLogs) -> DataFrame:
     rows = d.select("file_id", "line_no", "environment",
                     csv.field_at("fields", "source_ip_position").alias("source_ip"),
                     _number_at(F.array_position("header", "Count")).alias("count"), _number_at(_rate_position()).alias("rate"))
-    return once(rows.where(ipv4.is_valid_address("source_ip")))
+    return logs.scan.once(rows.where(ipv4.is_valid_address("source_ip")))
 
 
 def pair_traffic_totals(logs: ShareLogs) -> DataFrame:
@@ -199,7 +199,7 @@ def example_octet_sort(share: sh.Share) -> DataFrame:
     scan = LogScan(share.lines, files)
     recs = scan.records.join(scan.headers.select("file_id", "header_line"), "file_id")
     recs = recs.where(F.col("line_no") > F.col("header_line"))
-    rows = once(recs.join(files, "file_id").select(
+    rows = scan.once(recs.join(files, "file_id").select(
         "file_id", "line_no", csv.split_record("record").getItem(0).alias("source_ip"), "environment"))
     # The first field may be a count, so a part can be negative.
     rows = rows.select("*", *[_integer(F.try_element_at(F.split("source_ip", r"\."), F.lit(i))).alias(f"o{i}") for i in range(1, 5)])

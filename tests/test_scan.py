@@ -6,7 +6,9 @@ import brute
 import pytest
 import share_fixture
 
+from netfold.sources import records
 from netfold.sources import share as sh
+from netfold.sources.logs import ShareLogs
 from netfold.sources.records import LogScan
 
 
@@ -69,3 +71,12 @@ def test_fields_that_never_close(spark):
                        spark.createDataFrame(list(files.items()), "file_id long, environment string"), chunk_bits=2)
     got = [tuple(r) for r in scan.source_rows.select("file_id", "line_no", "source_ip", "environment").collect()]
     assert sorted(got) == sorted(brute.scan_files(files, lines)[1])
+
+
+def test_more_lines_are_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(records, "TASK_LINES", 2)
+    scan = ShareLogs(share_fixture.build(spark)).scan
+    rows = spark.range(4000).selectExpr("id % 2000 div 10 as file_id", "id % 10 as line_no", "string(id % 10) as text")
+    lines = sum(row.lines for row in scan._facts.collect())
+    once = scan.once(rows)
+    assert once.count() == 2000 and once.rdd.getNumPartitions() == max(spark.sparkContext.defaultParallelism, lines // 2 + 1) > 8
