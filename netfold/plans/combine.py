@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netfold.functions import ipv4
+from netfold.functions import names as nm
 from netfold.operators import files as fo
-from netfold.operators.analytics import first_arrivals
 from netfold.operators.ordering import with_address_positions
 from netfold.sinks import publish
 from netfold.sinks.publish import RESULT_HEADER
@@ -139,18 +139,11 @@ def refresh_changes(share: sh.Share, t0: dt.datetime, t1: dt.datetime) -> DataFr
 
 def pairs_lost_by_removal(share: sh.Share) -> DataFrame:
     """Pairs that once arrived but that no present file holds any more."""
-    ever = first_arrivals(share).select("source_ip", "environment")
-    present = ShareLogs(share).pairs
-    lost = ever.join(present, ["source_ip", "environment"], "left_anti")
-    removed = (share.entries.where((F.col("kind") == "file") & F.col("path").startswith(sh.INBOUND_ROOT)
-                                   & F.col("removed_at").isNotNull())
-               .select(F.col("entry_id").alias("file_id"), "name", "removed_at"))
-    from netfold.functions import names as nm
-
-    removed = removed.where(nm.name_accepted("name")).select(
-        "file_id", nm.environment("name").alias("environment"), "removed_at")
-    held = ShareLogs(share, files=removed, carry=("removed_at",)).valid_rows
+    files = (share.entries.where((F.col("kind") == "file") & F.col("path").startswith(sh.INBOUND_ROOT) & nm.name_accepted("name"))
+             .select(F.col("entry_id").alias("file_id"), nm.environment("name").alias("environment"), "removed_at"))
+    # One reading of all files that ever arrived tells who held a pair and whether anyone still does.
+    held = ShareLogs(share, files=files, carry=("removed_at",)).valid_rows
     holders = held.groupBy("source_ip", "environment").agg(
-        F.max("removed_at").alias("last_removed_at"), F.countDistinct("file_id").alias("holders"))
-    return lost.join(holders, ["source_ip", "environment"], "left").select(
-        "source_ip", "environment", "last_removed_at", F.coalesce("holders", F.lit(0)).alias("holders"))
+        F.max("removed_at").alias("last_removed_at"), F.countDistinct("file_id").alias("holders"),
+        F.count_if(F.col("removed_at").isNull()).alias("present"))
+    return holders.where("present = 0").drop("present")
