@@ -34,6 +34,10 @@ SPLIT_BYTES = 128 << 20
 BLOCK_BYTES = 8 << 20
 #: Bytes read at once where only the first lines of files are wanted.
 HEAD_BYTES = 1 << 16
+#: Opening a file counts as reading so many bytes when files are dealt out to tasks.
+OPEN_BYTES = 1 << 19
+#: Lines of small files are handed on together, in batches of about so many bytes.
+BATCH_BYTES = 1 << 20
 #: How often a file is tried before it counts as unreadable.
 ATTEMPTS = 3
 
@@ -154,7 +158,9 @@ def read_lines(files: DataFrame, folder: str, split_bytes: int = SPLIT_BYTES, bl
         while True:
             try:
                 with store.open_input_file(path) as file:
-                    for offset, run in _runs_of_lines(file, at, end, block_bytes):
+                    # A buffer of the whole block would cost more than a small file.
+                    block = min(block_bytes, max(end - at, HEAD_BYTES))
+                    for offset, run in _runs_of_lines(file, at, end, block):
                         yield _as_lines(run, offset, end)
                         at = offset + len(run)
                 return
@@ -166,16 +172,22 @@ def read_lines(files: DataFrame, folder: str, split_bytes: int = SPLIT_BYTES, bl
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, _ = open_store(folder)
+        held, size = [], 0
         for batch in batches:
             for split in batch.to_pylist():
                 for numbers, texts in lines(store, split["path"], split["start"], split["end"]):
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([split["file_id"]] * len(texts), pa.int64()), numbers, texts], ["file_id", "line_no", "text"])
+                    held.append(pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(len(texts), split["file_id"], np.int64)), numbers, texts], ["file_id", "line_no", "text"]))
+                    size += held[-1].nbytes
+                    if size >= BATCH_BYTES:
+                        yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+                        held, size = [], 0
+        if held:
+            yield from pa.Table.from_batches(held).combine_chunks().to_batches()
 
     files = files.where("size_bytes > 0")
     total, count = files.agg(F.coalesce(F.sum("size_bytes"), F.lit(0)), F.count("*")).first()
-    # Opening a file costs about as much as reading 4 MB.
-    tasks = max(files.sparkSession.sparkContext.defaultParallelism, int((total + count * (4 << 20)) // (128 << 20)) + 1)
+    tasks = max(files.sparkSession.sparkContext.defaultParallelism, int((total + count * OPEN_BYTES) // (128 << 20)) + 1)
     starts = F.expr(f"sequence(0L, size_bytes - 1, {split_bytes}L)")
     splits = files.select("file_id", "path", "size_bytes", F.explode(starts).alias("start"))
     splits = splits.select("file_id", "path", "start", F.least(F.col("start") + split_bytes, "size_bytes").alias("end"))

@@ -126,3 +126,13 @@ def test_parts_are_joined_in_order(spark, scratch_dir):
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert published(scratch_dir) == "".join(f"line {i}\n" for i in range(1, 50_001))
+
+
+def test_small_files_are_read_by_few_tasks_in_few_batches(spark, tmp_path):
+    """Made-up listing of 3,000 small files; only 40 of them are read."""
+    files = spark.range(3000).selectExpr("id as file_id", "concat('/nowhere/', id) as path", "100L as size_bytes")
+    assert fo.read_lines(files, str(tmp_path)).rdd.getNumPartitions() <= max(13, spark.sparkContext.defaultParallelism)
+    write_tree(tmp_path, {f"{i}.csv": f"Source IP\n1.1.1.{i}".encode() for i in range(40)})
+    files = spark.range(40).selectExpr("id as file_id", f"concat('{tmp_path}/', id, '.csv') as path", "20L as size_bytes")
+    rows = fo.read_lines(files, str(tmp_path)).collect()
+    assert sorted(map(tuple, rows)) == sorted(x for i in range(40) for x in ((i, 1, "Source IP"), (i, 11, f"1.1.1.{i}")))
