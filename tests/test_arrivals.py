@@ -8,7 +8,7 @@ import brute
 import share_fixture as made
 
 from netfold.sources.share import INBOUND_ROOT, Share, lines_by_arrival, load_share
-from netfold.streaming import arrivals
+from netfold.streaming import arrivals, maintained
 
 T0 = dt.datetime(2026, 10, 3)
 # Hours after T0 of arrival, name and lines; all made up.
@@ -92,3 +92,14 @@ def test_sample_share_equals_plain_python(spark, data_dir, scratch_dir):
     assert got == first
     counts = {r.environment: (r.addresses, r.last_arrived_at) for r in arrivals.running_counts(spark, folder).collect()}
     assert counts == {e: (sum(k[1] == e for k in first), max(t for k, t in first.items() if k[1] == e)) for e in {k[1] for k in first}}
+
+
+def test_maintained_result_reads_only_the_days_of_its_files(spark, scratch_dir):
+    feed, lines = (os.path.join(scratch_dir, d) for d in ("feed", "lines"))
+    share = lines_by_arrival(_share(spark), lines)
+    for path in glob.glob(f"{lines}/arrived_on=2026-10-04/part-*"):
+        with open(path, "wb") as f:
+            f.write(b"damaged on purpose, so reading this day fails")
+    maintained.file_events(share.entries).where("file_id <= 2").coalesce(1).write.parquet(feed)
+    found = maintained.maintain(spark, share, feed, f"{scratch_dir}/state", f"{scratch_dir}/checkpoint").orderBy("position")
+    assert [tuple(r)[:2] for r in found.collect()] == [("1.1.1.1", "EU Dev"), ("1.1.1.1", "NA Dev"), ("2.2.2.2", "EU Dev")]
