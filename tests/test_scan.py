@@ -80,3 +80,10 @@ def test_more_lines_are_dealt_to_more_tasks(spark, monkeypatch):
     lines = sum(row.lines for row in scan._facts.collect())
     once = scan.once(rows)
     assert once.count() == 2000 and once.rdd.getNumPartitions() == max(spark.sparkContext.defaultParallelism, lines // 2 + 1) > 8
+
+
+def test_quote_state_of_more_lines_is_found_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(records, "STATE_LINES", 2)
+    scan = ShareLogs(share_fixture.build(spark)).scan
+    lines = sum(row.lines for row in scan._facts.where("spans").collect())
+    assert scan._dealt(spark.range(100), "id").rdd.getNumPartitions() == lines // 2 + 1 > 1
