@@ -87,3 +87,13 @@ def test_quote_state_of_more_lines_is_found_by_more_tasks(spark, monkeypatch):
     scan = ShareLogs(share_fixture.build(spark)).scan
     lines = sum(row.lines for row in scan._facts.where("spans").collect())
     assert scan._dealt(spark.range(100), "id").rdd.getNumPartitions() == lines // 2 + 1 > 1
+
+
+def test_addresses_are_found_taking_each_record_apart_once(spark):
+    logs = ShareLogs(share_fixture.build(spark))
+    plan = logs.scan.source_fields._jdf.queryExecution().optimizedPlan().toString()
+    assert "split(" in plan
+    assert not [step for step in plan.splitlines() if "Filter" in step and "split(" in step]
+    got = [tuple(r) for r in logs.addresses_by("file_id").select("file_id", "source_ip").collect()]
+    assert len(got) == len(set(got))
+    assert set(got) == {(r.file_id, r.source_ip) for r in logs.valid_rows.collect()}
