@@ -68,7 +68,7 @@ def refresh_folder(spark: SparkSession, input_dir: str, output_dir: str, state_d
     fresh = files.where("action in ('new', 'changed')").select(F.concat(F.lit(top), "path").alias("path"))
     logs = ShareLogs(folder_share(spark, input_dir, split_bytes, entries=listed.join(fresh, "path", "left_semi")), root="")
     below = F.substring("path", len(top) + 1, 2**31 - 1)
-    found = logs.valid_rows.select("file_id", "source_ip").distinct().join(logs.files.select("file_id", below.alias("path")), "file_id")
+    found = logs.addresses_by("file_id").join(logs.files.select("file_id", below.alias("path")), "file_id")
     publish.commit_folder(found.select("path", "source_ip", F.lit(run).alias("read_in")), f"{state_dir}/addresses-{run}")
     counts = spark.read.schema(ADDRESSES).parquet(f"{state_dir}/addresses-{run}").groupBy("path").agg(F.count("*").alias("pairs"))
     read = file_audit(logs).select(below.alias("path"), "status", "environment").join(counts, "path", "left")
